@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aridity.jobs.common import county_rows, drought_rows, read_input
+from aridity.jobs.common import (
+    CLEAN_DROUGHT_SQL,
+    CURRENT_SCORES_SQL,
+    NEWEST_FETCH_SQL,
+    county_rows,
+    drought_rows,
+    read_input,
+)
 from aridity.operators import counties, drought, readings, weather
 
 
@@ -76,3 +83,105 @@ def approx_stations_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def heavy_station_keys(spark: SparkSession, folder: str) -> DataFrame:
     return readings.heavy_station_keys(read_input(spark, folder, "station_readings"))
+
+
+# Reference SQL (DuckDB) of these jobs, for the tests.
+STATE_WEEKLY_DSCI_SQL = f"""
+SELECT state, map_date, count(*) AS counties, avg(dsci) AS dsci_avg, min(dsci) AS dsci_min, max(dsci) AS dsci_max
+FROM {CURRENT_SCORES_SQL} GROUP BY state, map_date
+"""
+
+DSCI_WEEK_CHANGE_SQL = f"""
+SELECT fips, county, map_date, dsci,
+  lag(map_date) OVER w AS prev_map_date, lag(dsci) OVER w AS prev_dsci, dsci - lag(dsci) OVER w AS change
+FROM {CURRENT_SCORES_SQL}
+WINDOW w AS (PARTITION BY fips ORDER BY map_date)
+"""
+
+WEEKLY_DSCI_TOP10_SQL = f"""
+SELECT map_date, CAST(rank AS INTEGER) AS rank, fips, county, state, dsci FROM (
+  SELECT *, row_number() OVER (PARTITION BY map_date ORDER BY dsci DESC, fips) AS rank FROM {CURRENT_SCORES_SQL}
+) WHERE rank <= 10
+"""
+
+DROUGHT_EPISODES_SQL = f"""
+WITH s AS (
+  SELECT fips, map_date, dsci, dsci >= 200 AS hot,
+    lag(map_date) OVER w AS prev_date, lag(dsci >= 200) OVER w AS prev_hot
+  FROM {CURRENT_SCORES_SQL} WINDOW w AS (PARTITION BY fips ORDER BY map_date)
+), e AS (
+  SELECT *, sum(CASE WHEN hot AND NOT (coalesce(prev_hot, false) AND prev_date = map_date - 7) THEN 1 ELSE 0 END)
+            OVER (PARTITION BY fips ORDER BY map_date ROWS UNBOUNDED PRECEDING) AS episode
+  FROM s
+)
+SELECT fips, min(map_date) AS start_date, max(map_date) AS end_date, CAST(count(*) AS INTEGER) AS weeks,
+       max(dsci) AS peak_dsci, avg(dsci) AS mean_dsci
+FROM e WHERE hot GROUP BY fips, episode
+"""
+
+DROUGHT_SCORE_REVISIONS_SQL = f"""
+SELECT fips, map_date, count(DISTINCT file_key) AS n_files, count(DISTINCT dsci) AS n_scores,
+  arg_min(dsci, (landed_at, file_key, dsci)) AS first_dsci,
+  arg_max(dsci, (landed_at, file_key, dsci)) AS last_dsci
+FROM {CLEAN_DROUGHT_SQL} GROUP BY fips, map_date HAVING count(DISTINCT dsci) > 1
+"""
+
+WEATHER_GAP_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT county_name, CAST(time AS DATE) AS date FROM county_weather_fetch),
+g AS (SELECT *, date - lag(date) OVER (PARTITION BY county_name ORDER BY date) - 1 AS gap FROM d)
+SELECT county_name, min(date) AS first_date, max(date) AS last_date,
+  CAST(max(date) - min(date) + 1 AS INTEGER) AS expected_days, CAST(count(*) AS INTEGER) AS observed_days,
+  CAST(max(date) - min(date) + 1 - count(*) AS INTEGER) AS missing_days,
+  CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days
+FROM g GROUP BY county_name
+"""
+
+DUPLICATE_WEATHER_DAYS_SQL = """
+SELECT county_name, CAST(time AS DATE) AS date, count(*) AS fetches,
+  count(DISTINCT (tavg, tmin, tmax, prcp, snow, wdir, wspd, wpgt, pres, tsun)) AS versions,
+  min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM county_weather_fetch GROUP BY ALL HAVING count(*) > 1
+"""
+
+MONTHLY_CLIMATE_SUMMARY_SQL = f"""
+WITH d AS (
+  SELECT county_name, CAST(time AS DATE) AS date,
+    CASE WHEN isnan(prcp) THEN NULL ELSE prcp END AS prcp, CASE WHEN isnan(tavg) THEN NULL ELSE tavg END AS tavg,
+    CASE WHEN isnan(tmax) THEN NULL ELSE tmax END AS tmax, CASE WHEN isnan(tmin) THEN NULL ELSE tmin END AS tmin,
+    CASE WHEN isnan(snow) THEN NULL ELSE snow END AS snow
+  FROM {NEWEST_FETCH_SQL}
+)
+SELECT county_name, CAST(date_trunc('month', date) AS DATE) AS month, CAST(count(*) AS INTEGER) AS days,
+  sum(prcp) AS precipitation_total, CAST(count(*) FILTER (WHERE prcp > 0) AS INTEGER) AS wet_days,
+  avg(tavg) AS temperature_mean, max(tmax) AS temperature_max, min(tmin) AS temperature_min, sum(snow) AS snow_total
+FROM d GROUP BY ALL
+"""
+
+DRY_SPELL_LENGTHS_SQL = f"""
+WITH d AS (SELECT county_name, CAST(time AS DATE) AS date FROM {NEWEST_FETCH_SQL} WHERE prcp = 0),
+i AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY county_name ORDER BY date) AS INTEGER) AS island FROM d),
+s AS (SELECT county_name, min(date) AS start, CAST(count(*) AS INTEGER) AS length FROM i GROUP BY county_name, island)
+SELECT county_name, CAST(year(start) AS INTEGER) AS year, max(length) AS longest_spell_days,
+  arg_min(start, (-length, start)) AS longest_spell_start, count(*) AS dry_spells
+FROM s GROUP BY ALL
+"""
+
+STATION_REPORTING_STATS_SQL = """
+WITH g AS (
+  SELECT station_id, count(*) AS rows, count(DISTINCT CAST(time AS DATE)) AS days,
+    min(CAST(time AS DATE)) AS first_day, max(CAST(time AS DATE)) AS last_day,
+    avg(CASE WHEN prcp IS NULL OR isnan(prcp) THEN 1.0 ELSE 0.0 END) AS prcp_missing,
+    avg(CASE WHEN tavg IS NULL OR isnan(tavg) THEN 1.0 ELSE 0.0 END) AS tavg_missing
+  FROM station_readings GROUP BY station_id
+)
+SELECT g.station_id, rows, days, first_day, last_day, rows - days AS extra_rows, prcp_missing, tavg_missing,
+  g.station_id IN (SELECT station_id FROM weather_stations WHERE lat IS NOT NULL AND lon IS NOT NULL) AS in_registry
+FROM g
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT station_id, CAST(date_trunc('month', time) AS DATE) AS month, count(*) AS deliveries,
+  count(*) FILTER (WHERE received_at > time + INTERVAL 10 DAYS) AS late_deliveries,
+  CAST(max(trunc((epoch_us(received_at) - epoch_us(time)) / 86400000000.0)) AS INTEGER) AS max_delay_days
+FROM station_readings GROUP BY ALL
+"""

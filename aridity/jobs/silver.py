@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aridity.jobs.common import county_rows, drought_rows, read_input, weather_rows
+from aridity.jobs.common import (
+    CLEAN_DROUGHT_SQL,
+    CLEAN_WEATHER_SQL,
+    CLEAN_WEATHER_SQL_TEMPLATE,
+    NEWEST_FETCH_SQL,
+    county_rows,
+    drought_rows,
+    read_input,
+    weather_rows,
+)
 from aridity.operators.cleaning import drought_quarantine as quarantine_rows
 from aridity.operators.drought import KEY, cleaned_with_landing, first_write_per_key
 from aridity.operators.drought import read_as_of as as_of_rows
@@ -135,3 +144,49 @@ def read_as_of(spark: SparkSession, folder: str) -> DataFrame:
     from datetime import datetime
 
     return as_of_rows(read_input(spark, folder, "drought_records"), datetime(2024, 1, 1))
+
+
+# Reference SQL (DuckDB) of these jobs, for the tests.
+
+DROUGHT_SILVER_SQL = f"SELECT county, state, fips, dsci, map_date, year FROM {CLEAN_DROUGHT_SQL}"
+
+WEATHER_SILVER_SQL = f"SELECT * FROM {CLEAN_WEATHER_SQL}"
+
+APPEND_NEW_KEYS_SQL = f"""
+SELECT county, state, fips, dsci, map_date, year FROM (
+  SELECT *, row_number() OVER (PARTITION BY fips, map_date
+        ORDER BY landed_at, file_key, dsci DESC, county, state) AS rn
+  FROM {CLEAN_DROUGHT_SQL}
+) WHERE rn = 1
+"""
+
+READ_AS_OF_SQL = f"""
+SELECT county, state, fips, dsci, map_date, year, landed_at AS loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY fips, map_date
+        ORDER BY landed_at DESC, file_key DESC, dsci DESC, county, state) AS rn
+  FROM {CLEAN_DROUGHT_SQL} WHERE landed_at <= TIMESTAMP '2024-01-01 00:00:00'
+) WHERE rn = 1
+"""
+
+DROUGHT_QUARANTINE_SQL = r"""
+WITH texts AS (
+  SELECT *, regexp_replace(dsci, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS dsci_text FROM drought_records
+), typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(mapDate, '(?s)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?')
+         THEN CAST(try_strptime(substr(mapDate, 1, 10), '%Y-%m-%d') AS DATE) END AS map_date,
+    CASE WHEN regexp_full_match(dsci_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+          AND TRY_CAST(dsci_text AS DOUBLE) > -2147483649 AND TRY_CAST(dsci_text AS DOUBLE) < 2147483648
+         THEN CAST(trunc(TRY_CAST(dsci_text AS DOUBLE)) AS INTEGER) END AS dsci_value
+  FROM texts
+), reasons AS (
+  SELECT *, CASE WHEN map_date IS NULL THEN 'map_date'
+                 WHEN dsci_value IS NULL THEN 'dsci'
+                 WHEN fips IS NULL OR county IS NULL OR state IS NULL OR validStart IS NULL
+                   OR validEnd IS NULL OR statisticFormatID IS NULL THEN 'missing_field' END AS reason
+  FROM typed
+)
+SELECT file_key, mapDate, fips, county, state, dsci, reason FROM reasons WHERE reason IS NOT NULL
+"""
+
+WEATHER_LATEST_MERGE_SQL = "SELECT * FROM " + CLEAN_WEATHER_SQL_TEMPLATE.format(source=NEWEST_FETCH_SQL)

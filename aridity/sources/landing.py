@@ -189,7 +189,7 @@ def _archive_reason(content: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="object")
 
 
-archive_reason = F.pandas_udf(_archive_reason, "string")
+archive_reason = F.pandas_udf(_archive_reason, T.StringType())
 
 
 def json_reason(content: Column) -> Column:

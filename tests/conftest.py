@@ -44,9 +44,4 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd") if False else _odd_dir()
-
-
-def _odd_dir() -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, "odd")
+    return data_dir("odd")
