@@ -82,7 +82,7 @@ def payload_json(content: str | Column = "content") -> Column:
 
 
 def _variant_text(v: Column, field: str) -> Column:
-    return F.call_function("variant_get", v, F.lit(f"$.{field}"), F.lit("string"))
+    return F.call_function("try_variant_get", v, F.lit(f"$.{field}"), F.lit("string"))
 
 
 def read_json_payloads(objects: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS) -> DataFrame:
@@ -101,7 +101,7 @@ def read_json_payloads(objects: DataFrame, fields: Sequence[str] = PAYLOAD_FIELD
 def parse_records(objects: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
     """Explode JSON-array payloads into one row per object element (see ``read_json_payloads``)."""
     v = objects.select("object_key", *keep, payload_json("content").alias("_v"))
-    arr = F.call_function("variant_get", F.col("_v"), F.lit("$"), F.lit("array<variant>"))
+    arr = F.call_function("try_variant_get", F.col("_v"), F.lit("$"), F.lit("array<variant>"))
     elems = v.select("object_key", *keep, F.posexplode(arr).alias("element_no", "_e"))
     is_obj = F.call_function("schema_of_variant", F.col("_e")).startswith("OBJECT")
     return elems.where(is_obj).select(
@@ -196,7 +196,7 @@ def json_reason(content: Column) -> Column:
     """Why a drought payload cannot be loaded: 'json', 'shape' or 'no_records'; else NULL."""
     v = payload_json(content)
     kind = F.call_function("schema_of_variant", v)
-    n = F.call_function("array_size", F.call_function("variant_get", v, F.lit("$"), F.lit("array<variant>")))
+    n = F.call_function("array_size", F.call_function("try_variant_get", v, F.lit("$"), F.lit("array<variant>")))
     return (
         F.when(v.isNull(), F.lit("json"))
         .when(~kind.startswith("ARRAY"), F.lit("shape"))

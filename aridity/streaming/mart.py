@@ -72,8 +72,15 @@ class StreamingMart:
         self.spark, self.drought_keys, self.weather_weeks, self.mart = spark, drought_keys, weather_weeks, mart
 
     def refresh(self, touched: DataFrame) -> None:
-        """Recompute and upsert the mart rows of the touched (county, map_date) keys."""
-        spark = self.spark
+        """Recompute and upsert the mart rows of the touched (county, map_date) keys.
+
+        Runs in the session of the micro-batch (``foreachBatch`` hands each
+        batch its own session, with its own cache of table listings).
+        """
+        spark = touched.sparkSession
+        for t in (self.drought_keys, self.weather_weeks):
+            if spark.catalog.tableExists(t):
+                spark.catalog.refreshTable(t)
         keys = touched.select("county", "map_date").distinct()
         if not spark.catalog.tableExists(self.drought_keys) or not spark.catalog.tableExists(self.weather_weeks):
             return
@@ -104,6 +111,7 @@ class StreamingMart:
         from aridity.sinks.tables import ensure_table
 
         ensure_table(self.spark, self.mart, STORED_MART, ["year"])
+        self.spark.catalog.refreshTable(self.mart)
         return self.spark.table(self.mart).select(*columns(MART))
 
 
