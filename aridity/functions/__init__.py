@@ -5,9 +5,11 @@ from aridity.functions.numeric import (
     cast_code,
     cast_index,
     coerce_numeric,
+    coordinate_ok,
     haversine_km,
     nan_to_null,
     parse_coordinate,
+    read_coordinate,
     to_imperial,
 )
 
@@ -15,12 +17,14 @@ __all__ = [
     "cast_code",
     "cast_index",
     "coerce_numeric",
+    "coordinate_ok",
     "haversine_km",
     "month_start",
     "nan_to_null",
     "parse_coordinate",
     "parse_map_date",
     "partition_year",
+    "read_coordinate",
     "to_imperial",
     "week_anchor",
 ]

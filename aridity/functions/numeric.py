@@ -45,6 +45,17 @@ def cast_code(c: str | Column) -> Column:
     return _col(c).cast("string")
 
 
+def coordinate_ok(c: str | Column) -> Column:
+    """Whether coordinate text is NULL or a signed decimal number (blanks allowed)."""
+    c = _col(c)
+    return c.isNull() | _strip(c).rlike(_DECIMAL)
+
+
+def read_coordinate(c: str | Column) -> Column:
+    """Signed decimal-degree text to DOUBLE; use after ``coordinate_ok`` has been checked."""
+    return _strip(_col(c)).try_cast("double")
+
+
 def parse_coordinate(c: str | Column) -> Column:
     """Signed decimal-degree text to DOUBLE, strictly.
 

@@ -115,10 +115,7 @@ KEYED_WEATHER = T.StructType([*WEATHER.fields, T.StructField("fetched_at", T.Tim
 
 def merge_weather(fetch: DataFrame, table: str) -> None:
     """Merge a batch of fetched weather into the keyed weather table (newest fetch wins)."""
-    daily = newest_fetch_per_day(fetch)
-    rows = shape_weather(daily.drop("fetched_at")).join(
-        daily.select("county_name", F.to_date("time").alias("date"), "fetched_at"), ["county_name", "date"]
-    )
+    rows = shape_weather(newest_fetch_per_day(fetch), keep=("fetched_at",))
     merge_into(rows, table, KEYED_WEATHER, WEATHER_PARTITIONS, union_and(weather_latest_keyed))
 
 

@@ -17,8 +17,9 @@ from aridity.functions import (
     cast_index,
     coerce_numeric,
     nan_to_null,
-    parse_coordinate,
+    coordinate_ok,
     parse_map_date,
+    read_coordinate,
     partition_year,
     week_anchor,
 )
@@ -106,26 +107,46 @@ def newest_archives(shapes: DataFrame) -> DataFrame:
     )
 
 
-def county_silver(shapes: DataFrame) -> DataFrame:
+class BadCoordinate(ValueError):
+    """A kept boundary record holds coordinate text that is not a number."""
+
+
+def require_numeric_coordinates(records: DataFrame, lat: str | Column, lon: str | Column) -> None:
+    """Fail when any record's coordinate text is not a number (NULL is allowed).
+
+    A separate check, run before the rows are used: an expression that raises
+    inside the projection could be evaluated on rows a later filter pushed
+    below the archive choice, and fail on superseded archives.
+    """
+    bad = records.where(~coordinate_ok(lat) | ~coordinate_ok(lon)).limit(1).collect()
+    if bad:
+        raise BadCoordinate(f"coordinate is not a number in {bad[0].asDict()}")
+
+
+def county_silver(shapes: DataFrame, strict: bool = True) -> DataFrame:
     """County names and interior points from the newest boundary archive of each state.
 
     Older archives are ignored entirely; records repeated inside the kept
-    archive stay.  A non-numeric coordinate in a kept record fails the job.
+    archive stay.  A non-numeric coordinate in a kept record fails the job
+    (``BadCoordinate``), before any row is returned.
     """
     kept = shapes.join(newest_archives(shapes), "archive_key", "left_semi")
+    if strict:
+        require_numeric_coordinates(kept.select("INTPTLAT", "INTPTLON"), "INTPTLAT", "INTPTLON")
     return kept.select(
         F.col("NAMELSAD").alias("county_name"),
-        parse_coordinate("INTPTLAT").alias("lat"),
-        parse_coordinate("INTPTLON").alias("lon"),
+        read_coordinate("INTPTLAT").alias("lat"),
+        read_coordinate("INTPTLON").alias("lon"),
     )
 
 
-def weather_silver(fetch: DataFrame) -> DataFrame:
+def weather_silver(fetch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type per-county daily weather into the weather table shape.
 
     Measures are renamed and widened to DOUBLE, NaN becomes NULL, each day is
     tagged with its Tuesday-anchored map week, and ``year`` is the year of the
-    day (not of the week).  One output row per input row.
+    day (not of the week).  One output row per input row.  ``keep`` carries
+    extra input columns (such as the fetch time) through.
     """
     typed = coerce_numeric(fetch.withColumn("date", F.to_date(F.col(fetch.columns[0]))))
     present = [m for m in WEATHER_RENAMES if m in typed.columns]
@@ -136,8 +157,9 @@ def weather_silver(fetch: DataFrame) -> DataFrame:
         "county_name",
         week_anchor("date").alias("map_date"),
         partition_year("date").alias("year"),
+        *keep,
     )
-    return out.select(*columns(WEATHER))
+    return out.select(*columns(WEATHER), *keep)
 
 
 def drought_columns() -> list[str]:
