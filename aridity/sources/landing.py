@@ -81,10 +81,6 @@ def payload_json(content: str | Column = "content") -> Column:
     return F.when(F.call_function("is_valid_utf8", text), F.call_function("try_parse_json", text))
 
 
-def _variant_text(v: Column, field: str) -> Column:
-    return F.call_function("try_variant_get", v, F.lit(f"$.{field}"), F.lit("string"))
-
-
 def read_json_payloads(objects: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS) -> DataFrame:
     """Feed records of every successfully fetched drought payload.
 
@@ -99,17 +95,27 @@ def read_json_payloads(objects: DataFrame, fields: Sequence[str] = PAYLOAD_FIELD
 
 
 def parse_records(objects: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
-    """Explode JSON-array payloads into one row per object element (see ``read_json_payloads``)."""
-    v = objects.select("object_key", *keep, payload_json("content").alias("_v"))
-    arr = F.call_function("try_variant_get", F.col("_v"), F.lit("$"), F.lit("array<variant>"))
-    elems = v.select("object_key", *keep, F.posexplode(arr).alias("element_no", "_e"))
-    is_obj = F.call_function("schema_of_variant", F.col("_e")).startswith("OBJECT")
-    return elems.where(is_obj).select(
+    """Explode JSON-array payloads into one row per object element (see ``read_json_payloads``).
+
+    VARIANT decides validity, shape and which elements are objects; field
+    text comes from ``from_json`` on the element, which keeps a JSON number's
+    text (239.0 stays '239.0') where VARIANT would normalise it.
+    """
+    text = F.col("content").cast("string")
+    v = objects.select(
         "object_key",
         *keep,
-        F.col("element_no").cast("int"),
-        *[_variant_text(F.col("_e"), f).alias(f) for f in fields],
+        payload_json("content").alias("_v"),
+        F.from_json(text, T.ArrayType(T.StringType())).alias("_texts"),
     )
+    arr = F.call_function("try_variant_get", F.col("_v"), F.lit("$"), F.lit("array<variant>"))
+    elems = v.select("object_key", *keep, "_texts", F.posexplode(arr).alias("element_no", "_e"))
+    is_obj = F.call_function("schema_of_variant", F.col("_e")).startswith("OBJECT")
+    record = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    parsed = F.from_json(F.element_at("_texts", F.col("element_no") + 1), record)
+    return elems.where(is_obj).select(
+        "object_key", *keep, F.col("element_no").cast("int"), parsed.alias("_r")
+    ).select("object_key", *keep, "element_no", *[F.col(f"_r.`{f}`").alias(f) for f in fields])
 
 
 _MEMBER_SCHEMA = T.StructType(
