@@ -45,7 +45,7 @@ def load_weather(rows: DataFrame, table: str) -> bool:
     return append_partitioned(rows, table, WEATHER, WEATHER_PARTITIONS, cluster=True)
 
 
-def append_new_drought_keys(cleaned: DataFrame, table: str) -> bool:
+def append_new_drought_keys(cleaned: DataFrame, table: str) -> None:
     """Idempotent drought load: append only rows whose (fips, map_date) the table lacks.
 
     Per key the first write wins: the row from the earliest landed file (see
@@ -56,7 +56,7 @@ def append_new_drought_keys(cleaned: DataFrame, table: str) -> bool:
     first = first_write_per_key(cleaned).select(*columns(DROUGHT))
     existing = spark.table(table).select(*KEY)
     new = first.join(existing, list(KEY), "left_anti")
-    return load_drought(new, table)
+    load_drought(new, table)
 
 
 def drought_silver(spark: SparkSession, folder: str) -> DataFrame:

@@ -238,31 +238,43 @@ def point_weather(
     )
 
 
-def station_weather_imperial(
-    counties: DataFrame,
-    stations: DataFrame,
-    readings: DataFrame,
-    lo: date | None,
-    hi: date | None,
-    radius_km: float = 50.0,
-) -> DataFrame:
-    """Per county record and day in [lo, hi], its nearest station's newest reading in
+def county_station_matches(counties: DataFrame, stations: DataFrame, radius_km: float = 50.0) -> DataFrame:
+    """Each distinct county point's nearest station within the radius, with its record count
+    (``county_name``, ``_copies``, ``station_id``)."""
+    pts = distinct_points(counties)
+    keys = [*COUNTY_POINT, "_copies"]
+    matches = _nearest_of(station_candidates(pts, stations, radius_km), keys, radius_km)
+    return matches.select("county_name", "_copies", "station_id")
+
+
+def weather_from_matches(matches: DataFrame, readings: DataFrame, lo: date | None, hi: date | None) -> DataFrame:
+    """Per matched county record and day in [lo, hi], the station's newest reading in
     imperial units, shaped as the per-point weather lookup (time, measures, county_name).
 
     Readings are reduced to one row per station and day before the join, so
     a station delivered many times over joins once per day.
     """
-    pts = distinct_points(counties)
-    keys = [*COUNTY_POINT, "_copies"]
-    matches = _nearest_of(station_candidates(pts, stations, radius_km), keys, radius_km)
     daily = latest_readings(_day_bounds(readings, lo, hi))
-    j = matches.select("county_name", "_copies", "station_id").join(daily, "station_id", "inner")
+    j = matches.join(daily, "station_id", "inner")
     out = to_imperial(j).select(
         F.col("date").cast("timestamp_ntz").alias("time"), *MEASURES, "county_name", "_copies"
     )
     return expand_copies(out)
 
 
+def station_weather_imperial(
+    counties: DataFrame,
+    stations: DataFrame,
+    readings: DataFrame,
+    lo: date | None,
+    hi: date | None,
+    radius_km: float = 50.0,
+) -> DataFrame:
+    """Per county record and day in [lo, hi], its nearest station's newest reading in
+    imperial units, shaped as the per-point weather lookup (time, measures, county_name)."""
+    return weather_from_matches(county_station_matches(counties, stations, radius_km), readings, lo, hi)
+
+
 def interpolated_point_weather(
     counties: DataFrame,
     stations: DataFrame,

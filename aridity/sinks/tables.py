@@ -44,8 +44,13 @@ def read_table(spark: SparkSession, table: str, schema: T.StructType | None = No
 
 
 def cluster_for_write(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Co-locate and sort rows by the partition columns, so each task writes few files."""
-    return df.repartition(*keys).sortWithinPartitions(*keys)
+    """Co-locate and sort rows by the partition columns, so each task writes few files.
+
+    A rebalance rather than a plain repartition: adaptive execution keeps the
+    rows of a key together but splits a key that holds an outsized share of
+    the batch over several tasks, so a hot county never lands in one writer.
+    """
+    return df.hint("rebalance", *keys).sortWithinPartitions(*keys)
 
 
 def append_partitioned(
@@ -60,12 +65,15 @@ def append_partitioned(
     """Append a batch to a partitioned table, creating the table on first use.
 
     The batch is checked against the declared schema first.  An empty batch
-    writes nothing (the table is still created).  Returns whether rows were written.
+    writes nothing (the table is still created): a partitioned write of no
+    rows creates no partition, so no separate emptiness pass is run over the
+    batch; only an unpartitioned table is checked first.  Returns False when
+    an emptiness check found nothing to write.
     """
     spark = df.sparkSession
     batch = conform_schema(df, schema)
     ensure_table(spark, table, schema, partition_by)
-    if skip_empty and batch.isEmpty():
+    if skip_empty and not partition_by and batch.isEmpty():
         log.info("nothing to append to %s", table)
         return False
     if cluster:

@@ -56,9 +56,11 @@ def test_land_raw_twice_adds_nothing(spark, sf0001):
     ws = Workspace(spark, "land_test")
     table = ws.table("bronze")
     objects = read_input(spark, sf0001, "landing_objects")
-    assert land_raw_into(objects, table)
+    land_raw_into(objects, table)
     n = spark.table(table).count()
-    assert not land_raw_into(objects, table)
+    land_raw_into(objects, table)
+    spark.catalog.refreshTable(table)
+    assert n > 0
     assert spark.table(table).count() == n == spark.table(table).select("object_key").distinct().count()
 
 
