@@ -50,7 +50,14 @@ def cluster_for_write(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     rows of a key together but splits a key that holds an outsized share of
     the batch over several tasks, so a hot county never lands in one writer.
     """
-    return df.hint("rebalance", *keys).sortWithinPartitions(*keys)
+    return rebalance(df, keys).sortWithinPartitions(*keys)
+
+
+def rebalance(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-distribute rows by ``keys`` over the session's shuffle partitions, letting
+    adaptive execution split a skewed key (the REBALANCE hint with a partition count)."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.hint("rebalance", n, *keys)
 
 
 def append_partitioned(
