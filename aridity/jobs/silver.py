@@ -187,3 +187,11 @@ SELECT file_key, mapDate, fips, county, state, dsci, reason FROM reasons WHERE r
 """
 
 WEATHER_LATEST_MERGE_SQL = "SELECT * FROM " + CLEAN_WEATHER_SQL_TEMPLATE.format(source=NEWEST_FETCH_SQL)
+
+COUNTY_SILVER_SQL = r"""
+SELECT NAMELSAD AS county_name,
+  CAST(regexp_replace(INTPTLAT, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS DOUBLE) AS lat,
+  CAST(regexp_replace(INTPTLON, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS DOUBLE) AS lon
+FROM county_shapes WHERE archive_key IN (
+  SELECT arg_max(archive_key, (modified_at, archive_key)) FROM county_shapes GROUP BY split_part(archive_key, '/', 2))
+"""
