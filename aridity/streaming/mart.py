@@ -81,12 +81,13 @@ class StreamingMart:
         for t in (self.drought_keys, self.weather_weeks):
             if spark.catalog.tableExists(t):
                 spark.catalog.refreshTable(t)
-        keys = touched.select("county", "map_date").distinct()
+        # The year partition column is part of the key, so only touched years are read.
+        keys = touched.select("county", "map_date").distinct().withColumn("year", F.year("map_date"))
         if not spark.catalog.tableExists(self.drought_keys) or not spark.catalog.tableExists(self.weather_weeks):
             return
-        d = spark.table(self.drought_keys).join(keys, ["county", "map_date"], "left_semi")
-        w = spark.table(self.weather_weeks).withColumnRenamed("county_name", "county").drop("year")
-        w = w.join(keys, ["county", "map_date"], "left_semi")
+        d = spark.table(self.drought_keys).join(keys, ["year", "county", "map_date"], "left_semi")
+        w = spark.table(self.weather_weeks).withColumnRenamed("county_name", "county")
+        w = w.join(keys, ["year", "county", "map_date"], "left_semi").drop("year")
         rows = d.join(w, ["county", "map_date"], "inner").select(
             "county",
             "map_date",
