@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aridity import functions as fn
-from aridity.jobs.common import county_rows, drought_rows, read_input, weather_rows
+from aridity.jobs.common import CLEAN_DROUGHT_SQL, CLEAN_WEATHER_SQL, county_rows, drought_rows, read_input, weather_rows
+from aridity.jobs.gold import MART_SQL
+from aridity.jobs.silver import COUNTY_SILVER_SQL, DROUGHT_SILVER_SQL, WEATHER_SILVER_SQL
 from aridity.operators import marts, transforms
 from aridity.operators.cleaning import newest_archives
 from aridity.operators.stations import station_weather_imperial
@@ -180,3 +182,62 @@ def week_anchor(spark: SparkSession, folder: str) -> DataFrame:
 
 def to_imperial(spark: SparkSession, folder: str) -> DataFrame:
     return fn.to_imperial(read_input(spark, folder, "station_readings"))
+
+
+# Reference SQL (DuckDB) of these steps, for the tests.
+_DATE_SQL = r"""CASE WHEN regexp_full_match(mapDate, '(?s)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?')
+         THEN CAST(try_strptime(substr(mapDate, 1, 10), '%Y-%m-%d') AS DATE) END"""
+_TRIMMED_DSCI = r"regexp_replace(dsci, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')"
+_INDEX_SQL = rf"""CASE WHEN regexp_full_match({_TRIMMED_DSCI}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+          AND TRY_CAST({_TRIMMED_DSCI} AS DOUBLE) > -2147483649 AND TRY_CAST({_TRIMMED_DSCI} AS DOUBLE) < 2147483648
+         THEN CAST(trunc(TRY_CAST({_TRIMMED_DSCI} AS DOUBLE)) AS INTEGER) END"""
+_MEASURES = ("tavg", "tmin", "tmax", "prcp", "snow", "wdir", "wspd", "wpgt", "pres", "tsun")
+
+SCAN_TABLE_SQL = COUNTY_SILVER_SQL
+APPEND_PARTITIONED_SQL = DROUGHT_SILVER_SQL
+REPLACE_TABLE_SQL = COUNTY_SILVER_SQL
+CREATE_VIEW_SQL = MART_SQL
+TRUNCATE_TABLE_SQL = "SELECT * FROM (" + DROUGHT_SILVER_SQL + ") WHERE false"
+RENAME_COLUMNS_SQL = """
+SELECT time AS date, tavg AS temperature_average, tmin AS temperature_min, tmax AS temperature_max,
+  prcp AS precipitation, snow, wdir AS wind_direction, wspd AS wind_speed, wpgt AS peak_wind_gust,
+  pres AS pressure, tsun AS daily_sun_minutes, county_name, fetched_at
+FROM county_weather_fetch
+"""
+SELECT_COLUMNS_SQL = "SELECT county, state, fips, dsci FROM drought_records"
+DROP_INCOMPLETE_SQL = "SELECT * FROM drought_records WHERE " + " AND ".join(
+    f"{c} IS NOT NULL"
+    for c in ("file_key", "landed_at", "mapDate", "fips", "county", "state", "dsci", "validStart", "validEnd", "statisticFormatID")
+)
+FILTER_DATE_RANGE_SQL = WEATHER_SILVER_SQL + " WHERE date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'"
+BATCH_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM county_weather_fetch"
+JOIN_DROUGHT_WEATHER_SQL = f"""
+SELECT d.county, d.state, d.fips, d.dsci, d.map_date, d.year, w.date, w.temperature_average, w.temperature_min,
+  w.temperature_max, w.precipitation, w.snow, w.wind_direction, w.wind_speed, w.peak_wind_gust, w.pressure,
+  w.daily_sun_minutes, w.county_name, w.year
+FROM (SELECT county, state, fips, dsci, map_date, year FROM {CLEAN_DROUGHT_SQL}) d
+JOIN {CLEAN_WEATHER_SQL} w ON d.county = w.county_name AND d.map_date = w.map_date
+"""
+WEEKLY_ROLLUP_SQL = MART_SQL
+ORDER_BY_DATE_SQL = WEATHER_SILVER_SQL
+CLUSTER_FOR_WRITE_SQL = WEATHER_SILVER_SQL
+PARSE_DATE_SQL = f"SELECT mapDate, {_DATE_SQL} AS map_date FROM drought_records"
+PARTITION_YEAR_SQL = f"SELECT {_DATE_SQL} AS map_date, CAST(year({_DATE_SQL}) AS INTEGER) AS year FROM drought_records"
+CAST_INDEX_SQL = f"SELECT dsci, {_INDEX_SQL} AS dsci_value FROM drought_records"
+CAST_CODE_SQL = "SELECT fips FROM drought_records"
+COERCE_NUMERIC_SQL = "SELECT * FROM county_weather_fetch"
+NAN_TO_NULL_SQL = (
+    "SELECT time, "
+    + ", ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in _MEASURES)
+    + ", county_name, fetched_at FROM county_weather_fetch"
+)
+WEEK_ANCHOR_SQL = """
+SELECT CAST(time AS DATE) AS date, CAST(time AS DATE) - CAST((isodow(CAST(time AS DATE)) + 5) % 7 AS INTEGER) AS map_date
+FROM county_weather_fetch
+"""
+TO_IMPERIAL_SQL = """
+SELECT station_id, time, tavg * 9 / 5 + 32 AS tavg, tmin * 9 / 5 + 32 AS tmin, tmax * 9 / 5 + 32 AS tmax,
+  prcp / 25.4 AS prcp, snow / 25.4 AS snow, wdir, wspd / 1.609344 AS wspd, wpgt / 1.609344 AS wpgt, pres, tsun,
+  received_at
+FROM station_readings
+"""
