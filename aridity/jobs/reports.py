@@ -185,3 +185,9 @@ SELECT station_id, CAST(date_trunc('month', time) AS DATE) AS month, count(*) AS
   CAST(max(trunc((epoch_us(received_at) - epoch_us(time)) / 86400000000.0)) AS INTEGER) AS max_delay_days
 FROM station_readings GROUP BY ALL
 """
+
+HEAVY_STATION_KEYS_SQL = """
+SELECT station_id, count(*) AS rows_est, count(*) / (SELECT count(*) FROM station_readings) AS share
+FROM station_readings GROUP BY station_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM station_readings)
+"""

@@ -75,11 +75,20 @@ def county_silver(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table, COUNTY)
 
 
+def load_weather_batch(fetch: DataFrame, table: str) -> bool:
+    """Type a batch of weather lookups and append it; an empty batch is neither
+    transformed nor loaded (the check reads at most one row)."""
+    if fetch.isEmpty():
+        return False
+    return load_weather(shape_weather(fetch), table)
+
+
 def weather_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Weather load: type every per-county daily lookup and append it to the weather table."""
     ws = Workspace(spark, "weather_silver")
     table = ws.table(WEATHER_TABLE)
-    load_weather(weather_rows(spark, folder), table)
+    load_weather_batch(read_input(spark, folder, "county_weather_fetch"), table)
+    ensure_table(spark, table, WEATHER, WEATHER_PARTITIONS)
     return read_table(spark, table, WEATHER)
 
 
@@ -195,3 +204,5 @@ SELECT NAMELSAD AS county_name,
 FROM county_shapes WHERE archive_key IN (
   SELECT arg_max(archive_key, (modified_at, archive_key)) FROM county_shapes GROUP BY split_part(archive_key, '/', 2))
 """
+
+TRUNCATE_WEATHER_SQL = WEATHER_SILVER_SQL + " WHERE false"

@@ -49,6 +49,14 @@ def expand_copies(df: DataFrame) -> DataFrame:
     )
 
 
+def _join_points(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on county-point keys with NULL-safe equality (a county name may be NULL)."""
+    renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    out = left.join(renamed, cond, how)
+    return out if how in ("left_anti", "left_semi") else out.drop(*[f"_r_{k}" for k in keys])
+
+
 def located_stations(stations: DataFrame) -> DataFrame:
     return stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "station_id", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon")
@@ -161,7 +169,7 @@ def _radius_rounds(
         found = _nearest_of(cands, keys, radius).withColumn("radius_km", F.lit(radius))
         found = found.checkpoint(eager=True)
         matched = found if matched is None else matched.unionByName(found)
-        remaining = remaining.join(found.select(*keys), keys, "left_anti").checkpoint(eager=True)
+        remaining = _join_points(remaining, found.select(*keys), keys, "left_anti").checkpoint(eager=True)
         if remaining.isEmpty():
             break
     return matched, remaining
@@ -189,8 +197,7 @@ def station_coverage(counties: DataFrame, stations: DataFrame, radius_km: float
     pts = distinct_points(counties)
     keys = [*COUNTY_POINT, "_copies"]
     covered = _nearest_of(station_candidates(pts, stations, radius_km), keys, radius_km)
-    # Points without coordinates never match the anti-join, so they stay uncovered.
-    uncovered = pts.join(covered.select(*keys), keys, "left_anti")
+    uncovered = _join_points(pts, covered.select(*keys), keys, "left_anti")
     uncovered = uncovered.checkpoint(eager=True)
     radii = []
     r = radius_km * 2
@@ -204,7 +211,7 @@ def station_coverage(counties: DataFrame, stations: DataFrame, radius_km: float
         out = uncovered.withColumn("nearest_km", F.lit(None).cast("double"))
     else:
         near = matched.select(*keys, F.col("distance_km").alias("nearest_km"))
-        out = uncovered.join(near, keys, "left")
+        out = _join_points(uncovered, near, keys, "left")
     return expand_copies(out).select(*COUNTY_POINT, "nearest_km")
 
 
