@@ -94,7 +94,7 @@ def drought_quarantine(raw: DataFrame, feed_fields: Sequence[str] = DROUGHT_FEED
 def archive_state(key: str | Column) -> Column:
     """State code of a landing key: its second '/'-separated segment."""
     k = F.col(key) if isinstance(key, str) else key
-    return F.element_at(F.split(k, "/"), 2)
+    return F.try_element_at(F.split(k, "/"), F.lit(2))
 
 
 def newest_archives(shapes: DataFrame) -> DataFrame:

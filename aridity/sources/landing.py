@@ -32,7 +32,7 @@ def object_prefix(key: str | Column) -> Column:
     """Feed and state prefix of a landing key: its first two '/'-separated segments."""
     k = F.col(key) if isinstance(key, str) else key
     parts = F.split(k, "/")
-    return F.concat_ws("/", F.element_at(parts, 1), F.element_at(parts, 2))
+    return F.concat_ws("/", F.try_element_at(parts, F.lit(1)), F.try_element_at(parts, F.lit(2)))
 
 
 def _require_rows(df: DataFrame, what: str) -> None:
@@ -112,7 +112,7 @@ def parse_records(objects: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS, ke
     elems = v.select("object_key", *keep, "_texts", F.posexplode(arr).alias("element_no", "_e"))
     is_obj = F.call_function("schema_of_variant", F.col("_e")).startswith("OBJECT")
     record = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    parsed = F.from_json(F.element_at("_texts", F.col("element_no") + 1), record)
+    parsed = F.from_json(F.try_element_at(F.col("_texts"), F.col("element_no") + 1), record)
     return elems.where(is_obj).select(
         "object_key", *keep, F.col("element_no").cast("int"), parsed.alias("_r")
     ).select("object_key", *keep, "element_no", *[F.col(f"_r.`{f}`").alias(f) for f in fields])
