@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
@@ -10,7 +9,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str], *, first_as: str | None = None) -> DataFrame:
@@ -60,10 +58,9 @@ def preview_rows(df: DataFrame, keys: Sequence[str], n: int = 5) -> DataFrame:
     return df.orderBy(*keys).limit(n)
 
 
-def log_preview(df: DataFrame, keys: Sequence[str], n: int = 5) -> None:
-    rows = preview_rows(df, keys, n).collect()
-    for r in rows:
-        log.info("preview: %s", r.asDict())
+def show_preview(df: DataFrame, keys: Sequence[str], n: int = 5) -> None:
+    """Print the first ``n`` rows of a batch by ``keys`` (a top-n, not a full sort)."""
+    preview_rows(df, keys, n).show(n, truncate=False)
 
 
 def union_batches(frames: Sequence[DataFrame]) -> DataFrame | None:
