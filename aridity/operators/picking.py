@@ -53,6 +53,25 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]
     return cur.select(*[F.col(f"`{c}`") for c in df.columns])
 
 
+def as_of(
+    rows: DataFrame,
+    keys: Sequence[str],
+    loaded_at: str,
+    instant=None,
+    tie_breaks: Sequence[tuple[str, str]] = (),
+) -> DataFrame:
+    """Time travel on a load-stamped table: per key, the newest row loaded at or
+    before ``instant`` (every row when ``None``), ties broken by ``tie_breaks``.
+
+    ``instant`` is a wall-clock ``datetime`` compared with a TIMESTAMP_NTZ
+    stamp, so no session time zone applies.
+    """
+    if instant is not None:
+        at = F.lit(instant.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+        rows = rows.where(F.col(loaded_at) <= at)
+    return pick_one(rows, keys, [(loaded_at, DESC), *tie_breaks])
+
+
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],
