@@ -189,12 +189,13 @@ def latest_dates(weather: DataFrame, drought: DataFrame) -> DataFrame:
     return both.agg(F.max("w").alias("latest_weather_date"), F.max("d").alias("latest_drought_date"))
 
 
-def approx_precip_quantiles(fetch: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_precip_quantiles(fetch: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per county: exact count of days with precipitation and approximate p50, p90 and
     p99 of daily precipitation (newest fetch of each day).
 
     ``percentile_approx`` keeps a bounded sketch per county (rank error at most
-    n / accuracy) and merges sketches across partitions.
+    n / accuracy, here 0.1% of the county's days against an allowed 1%) and
+    merges sketches across partitions.
     """
     daily = newest_fetch_per_day(fetch).select("county_name", nan_to_null("prcp").alias("prcp"))
     rows = daily.where(F.col("prcp").isNotNull())
