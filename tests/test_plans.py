@@ -31,6 +31,11 @@ def test_backfill_equals_daily_loads_and_reruns_add_nothing(spark, sf0001):
     assert mismatches(got, want) == []
     assert loads.backfill_weather(spark, run_dates, counties, stations, readings, table, ledger) == 0
     assert read_table(spark, table, WEATHER).count() == len(got)
+    # A round redone after its write but before its ledger entry leaves the same table.
+    spark.sql(f"TRUNCATE TABLE {ledger}")
+    assert loads.backfill_weather(spark, run_dates, counties, stations, readings, table, ledger, dates_per_round=4) == 3
+    spark.catalog.refreshTable(table)
+    assert mismatches(read_table(spark, table, WEATHER).collect(), want) == []
 
 
 def test_bronze_to_gold_is_repeatable(spark, sf001):
