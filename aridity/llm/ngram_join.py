@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from aridity.llm.components import components
@@ -31,6 +31,8 @@ from aridity.llm.tables import stored
 
 MAP_WORDS = 8  # 64-bit words of a parity map
 MAPS = [f"map_{i}" for i in range(MAP_WORDS)]
+WIDE_BITS = 1 << 12  # of the second map, kept for sets that fill the first one
+WIDE_FROM = 1000
 CLASS_SIZE = 32  # set sizes per class of frequent shingles, at the lower end of a level
 SMALLEST = 9  # smaller sets are similar only to equal ones
 BLOCK_ROWS = 2000
@@ -58,7 +60,7 @@ def _texts(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tu
 
 
 def _batch(columns: dict[str, np.ndarray | list], schema: StructType) -> pa.RecordBatch:
-    kinds = {LongType: pa.int64(), IntegerType: pa.int32(), BooleanType: pa.bool_()}
+    kinds = {LongType: pa.int64(), BinaryType: pa.binary()}
     arrays = [pa.array(columns[f.name], kinds[type(f.dataType)]) for f in schema.fields]
     return pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
@@ -75,7 +77,16 @@ def _repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts[counts > 1]], counts[counts > 1]
 
 
-SURVEY = _longs("doc_id", "node", "n", *MAPS, "shingle", "seen")
+SURVEY = _longs("doc_id", "node", "n", *MAPS, "shingle", "seen").add("wide", BinaryType())
+
+
+def parity_map(found: np.ndarray, bits: int) -> np.ndarray:
+    """Bits that are set where an odd number of shingles falls.
+
+    Two sets' maps differ in no more bits than the sets do in shingles.
+    """
+    counts = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(bool))
 
 
 def survey(width: int) -> Callable:
@@ -90,17 +101,17 @@ def survey(width: int) -> Callable:
             columns = dict(zip(["doc_id", "node", "n"], zip(*(d[:3] for d in docs))))
             columns |= {m: maps[:, i] for i, m in enumerate(MAPS)}
             none = [None] * len(docs)
-            yield _batch(columns | {"shingle": none, "seen": none}, SURVEY)
+            yield _batch(columns | {"shingle": none, "seen": none, "wide": [d[4] for d in docs]}, SURVEY)
             shared, counts = _repeated(np.concatenate(held))
             none = [None] * len(shared)
-            columns = dict.fromkeys(["doc_id", "node", "n", *MAPS], none)
+            columns = dict.fromkeys(["doc_id", "node", "n", *MAPS, "wide"], none)
             yield _batch(columns | {"shingle": shared.view(np.int64), "seen": counts}, SURVEY)
 
         for doc_id, text in _texts(batches, ["doc_id", "text"]):
             found = shingles(text, width)
-            parity = np.bincount((found & np.uint64(511)).astype(np.int64), minlength=512) & 1
             node = np.int64(np.uint64(xxh3_64_intdigest(found.tobytes())).view(np.int64)) if len(found) else None
-            docs.append((doc_id, node, len(found), np.packbits(parity.astype(bool)).view(np.int64)))
+            wide = parity_map(found, WIDE_BITS).tobytes() if len(found) >= WIDE_FROM else None
+            docs.append((doc_id, node, len(found), parity_map(found, 64 * MAP_WORDS).view(np.int64), wide))
             held.append(found)
             size += len(found)
             if size >= CHUNK or len(docs) >= 20_000:
@@ -212,6 +223,22 @@ def _similar(width: int, percent: int) -> Callable:
     return run
 
 
+def _may_be_similar(percent: int) -> Callable:
+    """Drops pairs whose wide maps differ too much."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = []
+        for a, b, n, wide_a, wide_b in _texts(batches, ["a", "b", "both", "wide_a", "wide_b"]):
+            if wide_a and wide_b:
+                apart = np.bitwise_count(np.frombuffer(wide_a, np.uint64) ^ np.frombuffer(wide_b, np.uint64))
+                if (100 + percent) * int(apart.sum()) > (100 - percent) * n:
+                    continue
+            pairs.append((a, b))
+        yield _batch({"a": [p[0] for p in pairs], "b": [p[1] for p in pairs]}, _longs("a", "b"))
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, *, percent: int = 90, width: int = 3) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -229,6 +256,7 @@ def near_duplicates(docs: DataFrame, *, percent: int = 90, width: int = 3) -> Da
         .agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), *(F.first(m).alias(m) for m in MAPS))
     )
     nodes = stored(nodes, "nodes")
+    wide = surveyed.where("node is not null").select("node", "n", "wide").dropDuplicates(["node"])
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(surveyed))
     signed = stored(
         texts.select("text").mapInArrow(_sign(width, percent, frequent), _longs("signature", "node", "n", "rare")),
@@ -263,6 +291,11 @@ def near_duplicates(docs: DataFrame, *, percent: int = 90, width: int = 3) -> Da
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar, from their whole texts."""
         pairs = stored(pairs.select("a", "b").distinct(), "candidates")
+        for side in "ab":
+            known = wide.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("wide").alias(f"wide_{side}"))
+            pairs = pairs.join(known, side)
+        pairs = pairs.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("both"), "wide_a", "wide_b")
+        pairs = stored(pairs.mapInArrow(_may_be_similar(percent), _longs("a", "b")), "close-candidates")
         involved = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
         ids = stored(nodes.join(involved, "node").select("node", F.col("first_id").alias("doc_id")), "candidate-ids")
         bodies = stored(texts.join(ids, "doc_id").dropDuplicates(["node"]).select("node", "text"), "candidate-texts")
