@@ -214,7 +214,7 @@ BATCH_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM county_weather_fetch"
 JOIN_DROUGHT_WEATHER_SQL = f"""
 SELECT d.county, d.state, d.fips, d.dsci, d.map_date, d.year, w.date, w.temperature_average, w.temperature_min,
   w.temperature_max, w.precipitation, w.snow, w.wind_direction, w.wind_speed, w.peak_wind_gust, w.pressure,
-  w.daily_sun_minutes, w.county_name, w.year
+  w.daily_sun_minutes, w.county_name, w.year AS weather_year
 FROM (SELECT county, state, fips, dsci, map_date, year FROM {CLEAN_DROUGHT_SQL}) d
 JOIN {CLEAN_WEATHER_SQL} w ON d.county = w.county_name AND d.map_date = w.map_date
 """

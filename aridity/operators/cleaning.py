@@ -24,7 +24,7 @@ from aridity.functions import (
     week_anchor,
 )
 from aridity.operators.transforms import drop_incomplete
-from aridity.schemas import DROUGHT, WEATHER, WEATHER_RENAMES, columns
+from aridity.schemas import DROUGHT, WEATHER, WEATHER_RENAMES, SchemaMismatch, columns
 
 # Fields of a drought feed record; a NULL in any of them drops the record,
 # even in fields the silver table does not keep.
@@ -146,14 +146,18 @@ def weather_silver(fetch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Measures are renamed and widened to DOUBLE, NaN becomes NULL, each day is
     tagged with its Tuesday-anchored map week, and ``year`` is the year of the
     day (not of the week).  One output row per input row.  ``keep`` carries
-    extra input columns (such as the fetch time) through.
+    extra input columns (such as the fetch time) through.  A feed that lacks a
+    measure, or has a column that nothing here knows, raises ``SchemaMismatch``.
     """
     typed = coerce_numeric(fetch.withColumn("date", F.to_date(F.col(fetch.columns[0]))))
-    present = [m for m in WEATHER_RENAMES if m in typed.columns]
+    expected = {fetch.columns[0], *WEATHER_RENAMES, "county_name", "fetched_at", *keep}
+    missing = [m for m in WEATHER_RENAMES if m not in fetch.columns]
+    extra = [c for c in fetch.columns if c not in expected]
+    if missing or extra:
+        raise SchemaMismatch(f"missing columns {missing}, unexpected columns {extra}")
     out = typed.select(
         "date",
-        *[nan_to_null(m).alias(WEATHER_RENAMES[m]) for m in present],
-        *[F.lit(None).cast("double").alias(WEATHER_RENAMES[m]) for m in WEATHER_RENAMES if m not in present],
+        *[nan_to_null(m).alias(WEATHER_RENAMES[m]) for m in WEATHER_RENAMES],
         "county_name",
         week_anchor("date").alias("map_date"),
         partition_year("date").alias("year"),

@@ -76,9 +76,10 @@ def join_drought_weather(
     """Inner equi-join of weekly drought rows to daily weather rows on county name and map week.
 
     Every pair is kept: a repeated drought row repeats its pairs.  The name
-    columns are parameters so that a caller can join on a code instead.
+    columns are parameters so that a caller can join on a code instead.  The
+    year of the weather day is ``weather_year``.
     """
-    w = weather.withColumnRenamed("map_date", "_w_map_date")
+    w = weather.withColumnsRenamed({"map_date": "_w_map_date", "year": "weather_year"})
     cond = (F.col(drought_name) == F.col(weather_name)) & (F.col("map_date") == F.col("_w_map_date"))
     return drought.join(w, cond, "inner").drop("_w_map_date")
 

@@ -6,8 +6,9 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 
@@ -63,8 +64,8 @@ def show_preview(df: DataFrame, keys: Sequence[str], n: int = 5) -> None:
     preview_rows(df, keys, n).show(n, truncate=False)
 
 
-def union_batches(frames: Sequence[DataFrame]) -> DataFrame | None:
-    """Stack frames by column name, keeping duplicates; ``None`` for no frames."""
+def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack frames by column name, keeping duplicates; no frames give no rows and no columns."""
     if not frames:
-        return None
+        return SparkSession.active().createDataFrame([], StructType([]))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

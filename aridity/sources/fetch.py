@@ -48,7 +48,7 @@ def _fetch_one(url: str, transport: Transport, timeout: float, headers: dict, ex
     try:
         status, body = transport(url, timeout, headers)
     except Exception as e:  # network and decoding failures are data, not job failures
-        return url, None, None, f"{type(e).__name__}: {e}"[:500]
+        return url, None, None, f"{type(e).__name__}: {e}"
     if status != 200:
         return url, status, None, f"status {status}"
     if expect_json:
@@ -67,9 +67,13 @@ def fetch_payloads(
     accept: str = "application/json",
     timeout: float = 30.0,
     threads: int = 8,
+    tasks: int = 32,
     transport: Transport = urllib_transport,
 ) -> DataFrame:
-    """Fetch every URL of ``requests`` once; returns (url, status, content, error)."""
+    """Fetch every URL of ``requests`` once; returns (url, status, content, error).
+
+    The URLs are dealt to ``tasks`` tasks, each with ``threads`` requests at a time.
+    """
     headers = {"Accept": accept} if accept else {}
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,5 +83,5 @@ def fetch_payloads(
                 rows = list(pool.map(lambda u: _fetch_one(u, transport, timeout, headers, expect_json), urls))
                 yield pd.DataFrame(rows, columns=[f.name for f in FETCH_SCHEMA.fields])
 
-    urls = requests.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
+    urls = requests.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct().repartition(tasks, "url")
     return urls.mapInPandas(fetch_partition, FETCH_SCHEMA)

@@ -1,9 +1,7 @@
 """The landing area: one row per fetched object (key, feed, request, status,
 modification time and raw bytes), read as a table.
 
-JSON payloads are parsed on the JVM through VARIANT (``try_parse_json``),
-which keeps JSON numbers as written when read back as text and makes
-one-line and pretty-printed copies identical.  Zip archives and their dBase
+JSON payloads are decoded one at a time, which keeps numbers as written. Zip archives and their dBase
 attribute tables are decoded in ``mapInPandas`` tasks, one archive at a time.
 """
 
@@ -18,6 +16,7 @@ from pyspark.sql import types as T
 
 from aridity.operators.cleaning import archive_state
 from aridity.sources.archives import dbf_records, is_layer, layer_and_table, zip_members
+from aridity.sources.payloads import explode_records, json_kind
 
 DROUGHT_FEED = "drought"
 COUNTY_FEED = "county_gis"
@@ -74,13 +73,6 @@ def newest_per_state(objects: DataFrame, feed: str, require_ok: bool = False) ->
     return cands.join(newest, "object_key", "left_semi")
 
 
-def payload_json(content: str | Column = "content") -> Column:
-    """Content bytes parsed as JSON into a VARIANT; NULL when not valid UTF-8 JSON."""
-    c = F.col(content) if isinstance(content, str) else content
-    text = c.cast("string")
-    return F.when(F.call_function("is_valid_utf8", text), F.call_function("try_parse_json", text))
-
-
 def read_json_payloads(objects: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS) -> DataFrame:
     """Feed records of every successfully fetched drought payload.
 
@@ -95,27 +87,8 @@ def read_json_payloads(objects: DataFrame, fields: Sequence[str] = PAYLOAD_FIELD
 
 
 def parse_records(objects: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
-    """Explode JSON-array payloads into one row per object element (see ``read_json_payloads``).
-
-    VARIANT decides validity, shape and which elements are objects; field
-    text comes from ``from_json`` on the element, which keeps a JSON number's
-    text (239.0 stays '239.0') where VARIANT would normalise it.
-    """
-    text = F.col("content").cast("string")
-    v = objects.select(
-        "object_key",
-        *keep,
-        payload_json("content").alias("_v"),
-        F.from_json(text, T.ArrayType(T.StringType())).alias("_texts"),
-    )
-    arr = F.call_function("try_variant_get", F.col("_v"), F.lit("$"), F.lit("array<variant>"))
-    elems = v.select("object_key", *keep, "_texts", F.posexplode(arr).alias("element_no", "_e"))
-    is_obj = F.call_function("schema_of_variant", F.col("_e")).startswith("OBJECT")
-    record = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    parsed = F.from_json(F.try_element_at(F.col("_texts"), F.col("element_no") + 1), record)
-    return elems.where(is_obj).select(
-        "object_key", *keep, F.col("element_no").cast("int"), parsed.alias("_r")
-    ).select("object_key", *keep, "element_no", *[F.col(f"_r.`{f}`").alias(f) for f in fields])
+    """One row per object element of JSON-array payloads (see ``read_json_payloads``)."""
+    return explode_records(objects, fields, ("object_key", *keep))
 
 
 _MEMBER_SCHEMA = T.StructType(
@@ -185,8 +158,10 @@ def read_shapefile_attrs(archives: DataFrame) -> DataFrame:
 def _archive_reason(content: pd.Series) -> pd.Series:
     out = []
     for c in content:
-        members = zip_members(bytes(c)) if c is not None else None
-        if members is None:
+        members = zip_members(bytes(c)) if c is not None else []
+        if c is None:
+            out.append(None)
+        elif members is None:
             out.append("zip")
         elif not any(is_layer(name) for name, _ in members):
             out.append("no_layer")
@@ -195,44 +170,35 @@ def _archive_reason(content: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="object")
 
 
-archive_reason = F.pandas_udf(_archive_reason, T.StringType())
+archive_reason = F.pandas_udf(_archive_reason, T.StringType()).asNondeterministic()
 
 
-def json_reason(content: Column) -> Column:
-    """Why a drought payload cannot be loaded: 'json', 'shape' or 'no_records'; else NULL."""
-    v = payload_json(content)
-    kind = F.call_function("schema_of_variant", v)
-    n = F.call_function("array_size", F.call_function("try_variant_get", v, F.lit("$"), F.lit("array<variant>")))
-    return (
-        F.when(v.isNull(), F.lit("json"))
-        .when(~kind.startswith("ARRAY"), F.lit("shape"))
-        .when(n == 0, F.lit("no_records"))
-    )
+def _of_feed(feed: str) -> Column:
+    """The content of usable rows of a feed; NULL for others, so that only it reaches Python."""
+    return F.when((F.col("feed") == feed) & (F.col("http_status") == 200), F.col("content"))
 
 
 def bronze_rejects(objects: DataFrame) -> DataFrame:
     """Landing objects that cannot be loaded, each with the first reason that applies."""
     empty = F.col("content").isNull() | (F.octet_length("content") == 0)
-    feed = F.col("feed")
-    base = objects.select("object_key", "feed", "http_status", "content").withColumn(
-        "_r",
-        F.when(F.col("http_status") != 200, F.lit("status"))
-        .when(empty, F.lit("empty"))
-        .when(feed == DROUGHT_FEED, json_reason(F.col("content"))),
+    judged = objects.select(
+        "object_key",
+        "feed",
+        "http_status",
+        empty.alias("_empty"),
+        json_kind(_of_feed(DROUGHT_FEED)).alias("_json"),
+        archive_reason(_of_feed(COUNTY_FEED)).alias("_archive"),
     )
-    archives = (feed == COUNTY_FEED) & F.col("_r").isNull() & (F.col("http_status") == 200) & ~empty
-    with_zip = base.withColumn("_r", F.when(archives, archive_reason(F.col("content"))).otherwise(F.col("_r")))
-    return with_zip.where(F.col("_r").isNotNull()).select(
-        "object_key", "feed", "http_status", F.col("_r").alias("reason")
+    kind = F.col("_json")
+    reason = (
+        F.when(~F.col("http_status").eqNullSafe(200), F.lit("status"))
+        .when(F.col("_empty"), F.lit("empty"))
+        .when(kind == "invalid", F.lit("json"))
+        .when(kind.isin("value", "empty_value"), F.lit("shape"))
+        .when(kind == "empty_array", F.lit("no_records"))
+        .otherwise(F.col("_archive"))
     )
-
-
-def _json_truthy(v: Column) -> Column:
-    """A parsed JSON value that is not empty: not [], {}, "", null, false or zero."""
-    text = F.call_function("to_json", v)
-    num = text.try_cast("double")
-    falsy = text.isin("[]", "{}", '""', "null", "false") | (num.isNotNull() & (num == 0))
-    return v.isNotNull() & ~falsy
+    return judged.select("object_key", "feed", "http_status", reason.alias("reason")).where("reason is not null")
 
 
 def land_raw(objects: DataFrame) -> DataFrame:
@@ -244,7 +210,11 @@ def land_raw(objects: DataFrame) -> DataFrame:
     ok = objects.where(
         (F.col("http_status") == 200) & F.col("content").isNotNull() & (F.octet_length("content") > 0)
     )
-    keep = (F.col("feed") != DROUGHT_FEED) | _json_truthy(payload_json(F.col("content")))
-    return ok.where(keep).select(
-        "object_key", "feed", F.to_date("requested_at").alias("file_date"), "content"
+    landed = ok.select(
+        "object_key",
+        "feed",
+        F.to_date("requested_at").alias("file_date"),
+        "content",
+        json_kind(_of_feed(DROUGHT_FEED)).alias("_json"),
     )
+    return landed.where((F.col("feed") != DROUGHT_FEED) | F.col("_json").isin("array", "value")).drop("_json")

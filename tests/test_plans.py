@@ -10,6 +10,7 @@ from aridity.plans import loads
 from aridity.plans.schedule import load_windows
 from aridity.schemas import WEATHER
 from aridity.session import Workspace
+from aridity.sinks.merge import merge_into, replace_keys
 from aridity.sinks.tables import read_table
 from tests.compare import mismatches
 
@@ -55,6 +56,22 @@ def test_bronze_to_gold_is_repeatable(spark, sf001):
     assert len(first) > 0
 
 
+def test_weather_of_revised_days_and_same_named_counties(spark):
+    ws = Workspace(spark, "revised_test")
+    table = ws.table("weather")
+    names = [f.name for f in WEATHER.fields]
+
+    def load(*temperatures):
+        day = dt.date(2024, 5, 1)
+        rows = [dict.fromkeys(names) | {"date": day, "temperature_average": t, "county_name": "Lake", "year": 2024} for t in temperatures]
+        batch = spark.createDataFrame([tuple(r[n] for n in names) for r in rows], WEATHER)
+        merge_into(batch, table, WEATHER, ("county_name", "year"), replace_keys(["county_name", "date"]))
+        return sorted(r.temperature_average for r in spark.table(table).collect())
+
+    assert load(68.0, 70.0) == [68.0, 70.0]
+    assert load(50.0, 70.0) == [50.0, 70.0]
+
+
 def test_land_raw_twice_adds_nothing(spark, sf0001):
     ws = Workspace(spark, "land_test")
     table = ws.table("bronze")
