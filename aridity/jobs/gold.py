@@ -18,27 +18,48 @@ from aridity.jobs.common import (
 from aridity.operators import marts, weather
 from aridity.operators.drought import cleaned_with_landing, first_write_per_key
 from aridity.operators.weather import weather_latest_merge as keyed_weather
-from aridity.schemas import DROUGHT, columns
+from aridity.schemas import DROUGHT, WEATHER, columns
+from aridity.session import Workspace
+from aridity.sinks.tables import replace_partitioned
 
 
-def drought_weather_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """The flagship mart, published as a view over the current drought and weather rows."""
+def _published(ws: Workspace, drought: DataFrame, weather: DataFrame) -> DataFrame:
+    """Store both sides by year and publish the mart as a view over the two tables.
+
+    Rows loaded into ``county_drought`` or ``county_weather`` later show in the view.
+    """
+    drought_table, weather_table = ws.table("county_drought"), ws.table("county_weather")
+    view = ws.table("drought_weather_mart")
+    replace_partitioned(drought, drought_table, DROUGHT, ["year"])
+    replace_partitioned(weather, weather_table, WEATHER, ["year"])
+    marts.publish_mart_view(ws.spark, view, drought_table, weather_table)
+    return ws.spark.table(view)
+
+
+def _mart_rows(spark: SparkSession, folder: str) -> DataFrame:
     return marts.drought_weather_mart(drought_rows(spark, folder), weather_rows(spark, folder))
 
 
-def keyed_drought_weather_mart(spark: SparkSession, folder: str) -> DataFrame:
+def drought_weather_mart(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
+    """The flagship mart, published as a view over the current drought and weather tables."""
+    ws = workspace or Workspace(spark, "drought_weather_mart")
+    return _published(ws, drought_rows(spark, folder), weather_rows(spark, folder))
+
+
+def keyed_drought_weather_mart(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
     """The mart over keyed loads: first-written drought per key, newest weather per day."""
     drought = first_write_per_key(cleaned_with_landing(read_input(spark, folder, "drought_records")))
     fetch = read_input(spark, folder, "county_weather_fetch")
-    return marts.drought_weather_mart(drought.select(*columns(DROUGHT)), keyed_weather(fetch))
+    ws = workspace or Workspace(spark, "keyed_drought_weather_mart")
+    return _published(ws, drought.select(*columns(DROUGHT)), keyed_weather(fetch))
 
 
 def drought_weather_corr(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.drought_weather_corr(drought_weather_mart(spark, folder))
+    return marts.drought_weather_corr(_mart_rows(spark, folder))
 
 
 def dsci_regression(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.dsci_regression(drought_weather_mart(spark, folder))
+    return marts.dsci_regression(_mart_rows(spark, folder))
 
 
 def mart_week_completeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +76,7 @@ def weekly_county_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def lagged_precip_corr(spark: SparkSession, folder: str) -> DataFrame:
     weekly = weather.weekly_county_weather(weather_rows(spark, folder))
-    return marts.lagged_precip_corr(drought_weather_mart(spark, folder), weekly)
+    return marts.lagged_precip_corr(_mart_rows(spark, folder), weekly)
 
 
 def precip_anomaly(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +95,7 @@ def daily_row_counts(spark: SparkSession, folder: str, cutoff: date = date(2025,
     return weather.daily_row_counts(weather_rows(spark, folder), cutoff)
 
 
-def station_drought_weather_mart(spark: SparkSession, folder: str) -> DataFrame:
+def station_drought_weather_mart(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
     """The mart with weather from each county's nearest station (every day of the readings)."""
     from aridity.jobs.common import county_rows
     from aridity.operators.cleaning import weather_silver
@@ -87,7 +108,8 @@ def station_drought_weather_mart(spark: SparkSession, folder: str) -> DataFrame:
         None,
         None,
     )
-    return marts.drought_weather_mart(drought_rows(spark, folder), weather_silver(looked_up))
+    ws = workspace or Workspace(spark, "station_drought_weather_mart")
+    return _published(ws, drought_rows(spark, folder), weather_silver(looked_up))
 
 
 # Reference SQL (DuckDB) of these jobs, for the tests.

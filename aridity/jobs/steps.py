@@ -88,7 +88,7 @@ def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
 def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
     """Weather rows of 2025, both bounds inclusive."""
     w = weather_rows(spark, folder)
-    return transforms.filter_date_range(w, "date", date(2025, 1, 1), date(2025, 12, 31))
+    return transforms.filter_date_range(w, "date", date(2025, 1, 1), date(2025, 12, 31), "year")
 
 
 def batch_row_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,14 +19,15 @@ import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aridity.functions import haversine_km, to_imperial
 from aridity.functions.numeric import EARTH_RADIUS_KM
 from aridity.operators.picking import top_k_per_group
 from aridity.operators.readings import latest_readings
-from aridity.schemas import MEASURES
+from aridity.schemas import MEASURES, WEATHER_RENAMES
+from aridity.session import checkpoint_root
 
 KM_PER_DEGREE = math.pi * EARTH_RADIUS_KM / 180.0
 HALF_CIRCUMFERENCE_KM = math.pi * EARTH_RADIUS_KM
@@ -245,26 +246,42 @@ def point_weather(
     )
 
 
+def _kept(matches: DataFrame) -> DataFrame:
+    """Matches of counties and stations, computed once: they both choose the readings and join them."""
+    checkpoint_root(matches.sparkSession)
+    return matches.checkpoint(eager=True)
+
+
 def county_station_matches(counties: DataFrame, stations: DataFrame, radius_km: float = 50.0) -> DataFrame:
     """Each distinct county point's nearest station within the radius, with its record count
     (``county_name``, ``_copies``, ``station_id``)."""
     pts = distinct_points(counties)
     keys = [*COUNTY_POINT, "_copies"]
     matches = _nearest_of(station_candidates(pts, stations, radius_km), keys, radius_km)
-    return matches.select("county_name", "_copies", "station_id")
+    return _kept(matches.select("county_name", "_copies", "station_id"))
+
+
+def _daily_of(matches: DataFrame, readings: DataFrame, lo: date | None, hi: date | None) -> DataFrame:
+    """The newest reading of each day in [lo, hi] of the stations in ``matches``; others
+    are left out before the readings are shuffled."""
+    wanted = matches.select("station_id").distinct()
+    return latest_readings(_day_bounds(readings, lo, hi).join(wanted, "station_id", "left_semi"))
 
 
-def weather_from_matches(matches: DataFrame, readings: DataFrame, lo: date | None, hi: date | None) -> DataFrame:
+def weather_from_matches(
+    matches: DataFrame, readings: DataFrame, lo: date | None, hi: date | None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Per matched county record and day in [lo, hi], the station's newest reading in
     imperial units, shaped as the per-point weather lookup (time, measures, county_name).
 
     Readings are reduced to one row per station and day before the join, so
-    a station delivered many times over joins once per day.
+    a station delivered many times over joins once per day.  ``keep`` adds columns of
+    the matches.
     """
-    daily = latest_readings(_day_bounds(readings, lo, hi))
+    daily = _daily_of(matches, readings, lo, hi)
     j = matches.join(daily, "station_id", "inner")
     out = to_imperial(j).select(
-        F.col("date").cast("timestamp_ntz").alias("time"), *MEASURES, "county_name", "_copies"
+        F.col("date").cast("timestamp_ntz").alias("time"), *MEASURES, "county_name", *keep, "_copies"
     )
     return expand_copies(out)
 
@@ -295,8 +312,8 @@ def interpolated_point_weather(
     newest readings of all stations within the radius (metric units)."""
     pts = distinct_points(counties)
     cands = station_candidates(pts, stations, radius_km).where(F.col("distance_km") <= F.lit(radius_km))
-    cands = cands.withColumn("_w", F.lit(1.0) / F.pow(F.greatest("distance_km", F.lit(min_distance_km)), 2))
-    daily = latest_readings(_day_bounds(readings, lo, hi))
+    cands = _kept(cands.withColumn("_w", F.lit(1.0) / F.pow(F.greatest("distance_km", F.lit(min_distance_km)), 2)))
+    daily = _daily_of(cands, readings, lo, hi)
     j = cands.select("county_name", "lat", "lon", "_copies", "station_id", "_w").join(daily, "station_id", "inner")
     measures = [m for m in MEASURES if m != "wdir"]
     aggs = []
@@ -307,3 +324,42 @@ def interpolated_point_weather(
         *aggs, F.count(F.lit(1)).cast("int").alias("stations_used")
     )
     return expand_copies(g).select("county_name", "date", *measures, "stations_used")
+
+
+def station_weather_gapfill(
+    counties: DataFrame, stations: DataFrame, readings: DataFrame, radius_km: float = 50.0
+) -> DataFrame:
+    """Per county record and day, the newest reading of the nearest station that reported.
+
+    All stations within the radius are ranked by distance.  A day that the nearest one
+    didn't report is taken from the next that did, whole: a single missing measure is
+    not filled.  Rows of rank 1 are those of ``station_weather_imperial``.
+    """
+    keys = [*COUNTY_POINT, "_copies"]
+    near = station_candidates(distinct_points(counties), stations, radius_km)
+    order = Window.partitionBy(*keys).orderBy(F.round("distance_km", DISTANCE_DECIMALS), "station_id")
+    ranked = _kept(near.where(F.col("distance_km") <= F.lit(radius_km)).withColumn("rank", F.row_number().over(order)))
+    days = ranked.join(_daily_of(ranked, readings, None, None), "station_id")
+    best = days.groupBy(*keys, "date").agg(F.min(F.struct("rank", "station_id", *MEASURES)).alias("best"))
+    found = to_imperial(best.select("county_name", "_copies", "date", "best.*"))
+    time = F.col("date").cast("timestamp_ntz").alias("time")
+    return expand_copies(found.select(time, *MEASURES, "county_name", "station_id", "rank", "_copies"))
+
+
+def weather_source_disagreement(lookups: DataFrame, station_weather: DataFrame) -> DataFrame:
+    """Per county name and day, each measure of the per-point lookup minus the station's.
+
+    Both sides are weather-table rows, the station's with ``station_id``.  Differences
+    are rounded to 6 decimals and NULL where a side has no value; wind directions differ
+    by the smaller angle between them.  Days of one side only give no row.
+    """
+    pairs = lookups.alias("l").join(station_weather.alias("s"), ["county_name", "date"])
+
+    def difference(measure: str) -> Column:
+        apart = F.col(f"l.{measure}") - F.col(f"s.{measure}")
+        if measure == "wind_direction":
+            turn = F.abs(apart) % 360
+            apart = F.least(turn, 360 - turn)
+        return F.round(apart, 6).alias(f"{measure}_diff")
+
+    return pairs.select("county_name", "date", "s.station_id", *map(difference, WEATHER_RENAMES.values()))

@@ -30,17 +30,22 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     return df.dropna(how="any", subset=list(subset) if subset is not None else None)
 
 
-def filter_date_range(df: DataFrame, column: str, lo: date, hi: date | None = None) -> DataFrame:
+def filter_date_range(
+    df: DataFrame, column: str, lo: date, hi: date | None = None, year_column: str | None = None
+) -> DataFrame:
     """Rows from ``lo``, optionally up to ``hi``, both inclusive, on a DATE column.
 
-    When the table is partitioned by the year of that column, pass the year
-    bound too (``year_column``-style pruning is done by the caller's filter on
-    the partition column).
+    ``year_column`` names the column that holds the date's year, if there is one: bounds
+    on it let a table partitioned by year skip the other years.
     """
     c = F.col(column)
     cond = c >= F.lit(lo)
     if hi is not None:
         cond = cond & (c <= F.lit(hi))
+    if year_column is not None:
+        cond = cond & (F.col(year_column) >= lo.year)
+        if hi is not None:
+            cond = cond & (F.col(year_column) <= hi.year)
     return df.where(cond)
 
 

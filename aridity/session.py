@@ -1,19 +1,20 @@
 """Where jobs keep the tables and checkpoints they write.
 
 Everything lands under the folder the cluster names in ``spark.checkpoint.dir``
-(shared storage on a cluster).  Only when the session has none, as in a local
-run, is one derived from the session's warehouse folder.
+(shared storage on a cluster).  Only a local session that has none gets one
+derived from its warehouse folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, setting one only where it is unset."""
+    """The session's shared checkpoint folder; a local session without one gets its own."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     try:
         sc = spark.sparkContext
@@ -22,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and sc is not None:
         root = sc.getCheckpointDir()
     if not root:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         if sc is None:
@@ -37,18 +40,23 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 
 
 def new_database(spark: SparkSession, name: str, location: str) -> str:
-    """Create a database whose tables live under ``location``; returns its name."""
-    db = f"{name}_{uuid.uuid4().hex[:10]}"
+    """The database whose tables live under ``location``, created if missing; returns its name."""
+    db = f"{name}_{hashlib.sha256(location.encode()).hexdigest()[:10]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
     return db
 
 
 class Workspace:
-    """A fresh database and folder for one run of a job that writes tables."""
+    """The database and folder of a job that writes tables.
 
-    def __init__(self, spark: SparkSession, name: str):
+    Each is a fresh one, unless ``path`` names the folder of earlier runs, whose tables
+    and stream checkpoints the job then goes on with.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, path: str | None = None):
         self.spark = spark
-        self.path = new_workspace(spark, name)
+        checkpoint_root(spark)
+        self.path = path.rstrip("/") if path else new_workspace(spark, name)
         self.database = new_database(spark, name, self.path)
 
     def table(self, name: str) -> str:

@@ -102,6 +102,12 @@ def replace_table(df: DataFrame, table: str, schema: T.StructType) -> None:
     batch.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
+def replace_partitioned(df: DataFrame, table: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
+    """Write a partitioned table anew from rows that don't come from the table itself."""
+    batch = rebalance(conform_schema(df, schema), partition_by)
+    batch.write.mode("overwrite").format("parquet").partitionBy(*partition_by).saveAsTable(table)
+
+
 def create_view(spark: SparkSession, view: str, sql: str, *, temporary: bool = False) -> None:
     """Publish a query as a view, so later loads show up without a rebuild."""
     kind = "TEMPORARY VIEW" if temporary else "VIEW"

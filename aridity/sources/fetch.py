@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
@@ -68,9 +68,10 @@ def fetch_payloads(
     timeout: float = 30.0,
     threads: int = 8,
     tasks: int = 32,
+    keep: Sequence[str] = (),
     transport: Transport = urllib_transport,
 ) -> DataFrame:
-    """Fetch every URL of ``requests`` once; returns (url, status, content, error).
+    """Fetch every distinct request once; returns (url, status, content, error) and the columns ``keep``.
 
     The URLs are dealt to ``tasks`` tasks, each with ``threads`` requests at a time.
     """
@@ -81,7 +82,20 @@ def fetch_payloads(
             for pdf in batches:
                 urls = list(pdf["url"])
                 rows = list(pool.map(lambda u: _fetch_one(u, transport, timeout, headers, expect_json), urls))
-                yield pd.DataFrame(rows, columns=[f.name for f in FETCH_SCHEMA.fields])
+                fetched = pd.DataFrame(rows, columns=FETCH_SCHEMA.names)
+                yield pd.concat([fetched, pdf[list(keep)].reset_index(drop=True)], axis=1)
 
-    urls = requests.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct().repartition(tasks, "url")
-    return urls.mapInPandas(fetch_partition, FETCH_SCHEMA)
+    wanted = requests.select(F.col(url_col).alias("url"), *keep).where(F.col("url").isNotNull()).distinct()
+    schema = T.StructType([*FETCH_SCHEMA.fields, *(wanted.schema[k] for k in keep)])
+    return wanted.repartition(tasks, "url").mapInPandas(fetch_partition, schema)
+
+
+def as_landing_objects(fetched: DataFrame, feed: str) -> DataFrame:
+    """Fetched requests that kept ``landing_key`` and ``requested_at``, as rows of the landing area."""
+    return fetched.select(
+        F.col("landing_key").alias("object_key"),
+        F.lit(feed).alias("feed"),
+        "requested_at",
+        F.col("status").alias("http_status"),
+        "content",
+    )

@@ -104,12 +104,10 @@ _MEMBER_SCHEMA = T.StructType(
 
 def _members_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        rows = []
         for key, content in zip(pdf["object_key"], pdf["content"]):
             members = zip_members(bytes(content)) if content is not None else None
-            for name, data in members or ():
-                rows.append((key, name, len(data), is_layer(name), data))
-        yield pd.DataFrame(rows, columns=[f.name for f in _MEMBER_SCHEMA.fields])
+            rows = [(key, name, len(data), is_layer(name), data) for name, data in members or ()]
+            yield pd.DataFrame(rows, columns=_MEMBER_SCHEMA.names)
 
 
 def county_archives(objects: DataFrame) -> DataFrame:
@@ -135,15 +133,11 @@ _ATTR_SCHEMA = T.StructType(
 
 def _attrs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        rows = []
         for key, content in zip(pdf["object_key"], pdf["content"]):
             members = zip_members(bytes(content)) if content is not None else None
             found = layer_and_table(members) if members else None
-            if found is None:
-                continue
-            for record_no, attrs in dbf_records(found[1]):
-                rows.append((key, record_no, attrs))
-        yield pd.DataFrame(rows, columns=[f.name for f in _ATTR_SCHEMA.fields])
+            rows = [(key, record_no, attrs) for record_no, attrs in dbf_records(found[1])] if found else []
+            yield pd.DataFrame(rows, columns=_ATTR_SCHEMA.names)
 
 
 def read_shapefile_attrs(archives: DataFrame) -> DataFrame:
