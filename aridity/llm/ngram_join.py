@@ -1,8 +1,8 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
 Candidates come from prefixes of the shingle sets, rare shingles first.  A text
-similar to another can lack only a tenth of its shingles, so one more than that
-many rare shingles are enough to meet.  Where a text has too few rare ones, its
+similar to another can lack only a small share of its shingles (a tenth at 90 %), so one
+more than that many rare shingles are enough to meet.  Where a text has too few rare ones, its
 prefix goes on into shingles that are frequent in the corpus.  Those are spread over
 classes and indexed as pairs within a class, which few unrelated texts share; each
 class costs one more shingle of prefix.  Every candidate is verified on whole sets.
@@ -34,7 +34,6 @@ MAPS = [f"map_{i}" for i in range(MAP_WORDS)]
 WIDE_BITS = 1 << 12  # of the second map, kept for sets that fill the first one
 WIDE_FROM = 1000
 CLASS_SIZE = 32  # set sizes per class of frequent shingles, at the lower end of a level
-SMALLEST = 9  # smaller sets are similar only to equal ones
 BLOCK_ROWS = 2000
 CHUNK = 2_000_000
 
@@ -177,6 +176,11 @@ def signatures(found: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[n
     return np.concatenate(signed), n_rare
 
 
+def only_equal(n: int, percent: int) -> bool:
+    """Whether a set of ``n`` shingles is too small to be similar to one with a shingle more."""
+    return 100 * n < percent * (n + 1)
+
+
 def _sign(width: int, percent: int, frequent) -> Callable:
     schema = _longs("signature", "node", "n", "rare")
 
@@ -192,7 +196,7 @@ def _sign(width: int, percent: int, frequent) -> Callable:
 
         for (text,) in _texts(batches, ["text"]):
             found = shingles(text, width)
-            if len(found) < SMALLEST:
+            if not len(found) or only_equal(len(found), percent):
                 continue
             signed, rare = signatures(found, common, percent)
             node = np.uint64(xxh3_64_intdigest(found.tobytes())).view(np.int64)
