@@ -18,8 +18,8 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return ngram_join.drop_near_duplicates(docs)
+    """Keep one document of each group linked by a Jaccard similarity of 80 % in five-word shingles."""
+    return ngram_join.drop_near_duplicates(docs, percent=80, width=5)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
