@@ -8,7 +8,8 @@ that at most ``risk`` of the good documents are rejected.  Steps are tested in a
 fixed order and the climb ends at the first failure, so they need no correction
 among themselves; the strata share the error level evenly (Bonferroni).  With
 probability ``1 - error`` every stratum's false rejection rate is then within
-``risk``.  A stratum with too few labels has no certified step and rejects nothing.
+``risk``.  That covers only documents that pass the base rules; what those reject,
+good short texts included, comes on top.  A stratum with too few labels has no certified step and rejects nothing.
 """
 
 from __future__ import annotations

@@ -13,7 +13,11 @@ from aridity.llm.tables import stored
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that the certified quality rules accept."""
+    """Keep the documents that the certified quality rules accept.
+
+    Texts under 50 words or mostly repeated go too, good ones included: the certified
+    limit of false rejections covers only documents that pass the base rules.
+    """
     return quality_rules.keep_good(docs, jobs.table(spark, folder, "labels"))
 
 
