@@ -2,19 +2,20 @@
 
 A line's quote level is its number of leading ">".  Taking one level off the quoted
 lines of a reply gives back the message it answers, so a hash of that passage finds
-the original.  If the reply quotes only the latest words, these alone are looked up
-among the messages' own words.  All of it runs as Spark expressions and joins.
+the original.  A reply may leave out the deeper levels, so messages are also found by
+their passages cut at each level.  All of it runs as Spark expressions and joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aridity.llm.tables import stored
 
 MARKS = r"^(?:\s?>)+"
 INTRODUCTION = r"^On .{1,200} wrote:$"
+WHOLE = 1 << 30  # depth of a message quoted whole, above any level
 
 
 def parsed_lines(text: Column) -> Column:
@@ -35,38 +36,69 @@ def passage(lines: Column, taken_off: int = 0) -> Column:
     return F.when(F.size(lines) > 0, F.xxhash64(F.array_join(marked, "\n")))
 
 
+def latest_before(entries: DataFrame) -> DataFrame:
+    """``entries`` (key, span, message_id, original, ...) with ``parent_id``, the latest
+    original of the same key whose id is below the row's.
+
+    ``span`` numbers ranges of ids in ascending order.  Originals of a key are looked up within
+    the row's own range and then in the ranges before it, so that no task holds all
+    messages of a frequent passage.
+    """
+    inside = Window.partitionBy("key", "span").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = entries.groupBy("key", "span").agg(F.max("original").alias("last"))
+    spans = spans.select("key", "span", F.max("last").over(before).alias("before"))
+    found = entries.withColumn("inside", F.max("original").over(inside)).join(spans, ["key", "span"])
+    return found.withColumn("parent_id", F.coalesce("inside", "before"))
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id, reply) for messages (message_id, text).
 
-    ``reply`` is the message without quotes.  The parent is the first message, by id,
-    that has the quoted passage and an id below the reply's; messages that say the same
-    are one original, whose replies all go to the first.  NULL and empty texts and those
-    that quote nothing known have no parent.
+    ``reply`` is the message without quotes.  The parent is the latest message, by id,
+    that has the quoted passage and an id below the reply's.  A message that is quoted
+    whole comes first; else quotes may end at any level, and the match that reaches
+    deepest counts.  NULL and empty texts and those that quote nothing known have no parent.
     """
     lines = F.col("lines")
     own = F.filter(lines, lambda x: x["level"] == 0)
     quoted = F.filter(lines, lambda x: x["level"] > 0)
-    latest = F.filter(lines, lambda x: x["level"] == 1)
+    levels = F.array_distinct(F.transform(lines, lambda x: x["level"]))
+
+    def cut(part: Column, level: Column) -> Column:
+        return F.filter(part, lambda x: x["level"] <= level)
+
+    def entry(depth: Column, key: Column) -> Column:
+        return F.struct(depth.cast("int").alias("depth"), key.alias("key"))
+
+    def whole(key: str) -> Column:
+        return F.array(entry(F.lit(WHOLE), F.xxhash64(F.col(key), F.lit("whole"))))
+
     parsed = messages.select("message_id", parsed_lines(F.col("text")).alias("lines")).select(
         "message_id",
         F.array_join(F.transform(own, lambda x: x["body"]), "\n").alias("reply"),
-        passage(lines).alias("whole"),
-        passage(own).alias("words"),
-        passage(quoted, 1).alias("quoted_whole"),
-        passage(latest, 1).alias("quoted_words"),
+        passage(lines).alias("said"),
+        passage(quoted, 1).alias("quote"),
+        F.transform(levels, lambda n: entry(n, passage(cut(lines, n)))).alias("said_cut"),
+        F.transform(F.filter(levels, lambda n: n > 0), lambda n: entry(n, passage(cut(quoted, n), 1))).alias("quote_cut"),
     )
-    parsed = stored(parsed, "parsed-messages")
-
-    def first(key: str) -> DataFrame:
-        return (
-            parsed.where(F.col(key).isNotNull())
-            .groupBy(F.col(key).alias(f"quoted_{key}"))
-            .agg(F.min("message_id").alias(f"by_{key}"))
-        )
-
-    linked = parsed.join(first("whole"), "quoted_whole", "left").join(first("words"), "quoted_words", "left")
-    earlier = [F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("by_whole", "by_words")]
-    return linked.select("message_id", F.coalesce(*earlier).alias("parent_id"), "reply")
+    parsed = stored(parsed.repartitionByRange("message_id").withColumn("span", F.spark_partition_id()), "parsed-messages")
+    known = parsed.where("message_id is not null")
+
+    def entries(text: str, original: Column) -> DataFrame:
+        keys = F.explode(F.concat(whole(text), F.col(f"{text}_cut"))).alias("e")
+        rows = known.where(F.col(text).isNotNull()).select("span", "message_id", "quote", keys)
+        return rows.select("e.key", "span", "message_id", original.alias("original"), "quote", "e.depth")
+
+    originals, replies = entries("said", F.col("message_id")), entries("quote", F.lit(None).cast("long"))
+    both = stored(originals.unionByName(replies), "passages")
+    parents = (
+        latest_before(both)
+        .where("original is null and parent_id is not null")
+        .groupBy("message_id", "quote")
+        .agg(F.max_by("parent_id", F.struct("depth", "parent_id")).alias("parent_id"))
+    )
+    return parsed.join(parents, ["message_id", "quote"], "left").select("message_id", "parent_id", "reply")
 
 
 def rebuild_conversations(messages: DataFrame) -> DataFrame:
