@@ -14,7 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from aridity.llm import bpe, decontaminate, language, ngram_join, quality_rules, rule_ensemble, secrets, token_trie, wavelet
+from aridity.llm import (
+    bpe,
+    decontaminate,
+    fill_in_middle,
+    language,
+    ngram_join,
+    quality_rules,
+    rule_ensemble,
+    secrets,
+    simhash,
+    token_trie,
+    wavelet,
+)
 from aridity.session import new_workspace
 
 END_ID = 1
@@ -121,3 +133,26 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain items of the benchmark, with the share they cover."""
     return decontaminate.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document in hexadecimal digits, and its group of close ones."""
+    found = simhash.similar_fingerprints(table(spark, folder, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document rearranged for filling in its middle, and of the text restored from that."""
+    made = fill_in_middle.fill_in_middle(F.col("doc_id"), F.col("text"))
+    docs = table(spark, folder, "documents").select("doc_id", made.alias("made"))
+    restored = fill_in_middle.original_text(F.col("made.text"), F.col("made.form"))
+    return docs.select(
+        "doc_id",
+        F.col("made.n_units").alias("n"),
+        "made.form",
+        "made.prefix_chars",
+        "made.middle_chars",
+        F.sha2(F.col("made.text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
