@@ -10,8 +10,8 @@ class costs one more shingle of prefix.  Every candidate is verified on whole se
 Copies of one set are a single node of the search.  In a group of texts that share a
 signature, each is first compared with the group's most ordinary member; after that,
 only texts still in different components are compared, behind an exact bound on
-their difference from 512-bit parity maps.  Groups too large for one task are
-compared block by block.
+their difference from 512-bit parity maps, and in one of the groups that they share
+rather than in all.  Groups too large for one task are compared block by block.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
@@ -35,6 +35,9 @@ WIDE_BITS = 1 << 12  # of the second map, kept for sets that fill the first one
 WIDE_FROM = 1000
 CLASS_SIZE = 32  # set sizes per class of frequent shingles, at the lower end of a level
 BLOCK_ROWS = 2000
+FREQUENT = 8  # documents that share a frequent shingle, at least
+FILTER_BITS = 1 << 27  # of the map of frequent shingles: 16 MB at any size of corpus
+EARLIER = 8  # signatures of a set that are remembered to tell repeated pairs
 CHUNK = 2_000_000
 
 
@@ -45,7 +48,7 @@ def shingles(text: str | None, width: int = 3) -> np.ndarray:
     """
     words = word_hashes(text.encode().lower() if text else b"")
     if 0 < len(words) < width:
-        return mix(words[:1] + np.uint64(len(words)) + (mix(words[1:]).sum(keepdims=True)))
+        width = len(words)
     found = words[: max(0, len(words) - width + 1)]
     for i in range(1, width):
         found = mix(found) + words[i : i + len(found)]
@@ -122,25 +125,24 @@ def survey(width: int) -> Callable:
     return run
 
 
-def frequent_shingles(surveyed: DataFrame, least: int = 16, most: int = 200_000) -> np.ndarray:
-    """Shingles that ``least`` documents or more share, from the most frequent down to
-    the last power of two at which there are no more than ``most`` of them.
+def frequent_shingles(surveyed: DataFrame) -> np.ndarray:
+    """A map of the shingles that FREQUENT documents or more share, as far as the survey saw them.
 
-    They only order the prefixes: any choice gives the same links.
+    It has a bit for each place that a shingle's hash picks, so a rare shingle may be taken for a
+    frequent one.  That only orders the prefixes, and any order gives the same links.
     """
     counts = surveyed.where("shingle is not null").groupBy("shingle").agg(F.sum("seen").alias("seen"))
-    counts = stored(counts.where(F.col("seen") >= least), "frequent-shingles")
-    sizes = counts.groupBy(F.floor(F.log2("seen")).alias("power")).count().collect()
-    bound, total = None, 0
-    for row in sorted(sizes, key=lambda r: -r["power"]):
-        total += row["count"]
-        if total > most:
-            break
-        bound = 2 ** row["power"]
-    if bound is None:
-        return np.zeros(0, np.uint64)
-    rows = counts.where(F.col("seen") >= bound).select("shingle").toArrow()
-    return np.sort(rows["shingle"].to_numpy().view(np.uint64))
+    at = F.shiftright(F.col("shingle").bitwiseAND(F.lit(FILTER_BITS - 1)), 6).alias("at")
+    bit = F.expr("shiftleft(1L, cast(shingle & 63 AS int))")
+    rows = counts.where(F.col("seen") >= FREQUENT).groupBy(at).agg(F.bit_or(bit).alias("bits")).toArrow()
+    found = np.zeros(FILTER_BITS >> 6, np.uint64)
+    found[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return found
+
+
+def is_frequent(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    at = found & np.uint64(FILTER_BITS - 1)
+    return (frequent[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def signatures(found: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
@@ -151,10 +153,7 @@ def signatures(found: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[n
     n = len(found)
     least = -(-percent * n // 100)
     needed = n - least + 1
-    at = np.searchsorted(frequent, found)
-    common = np.zeros(n, bool)
-    inside = at < len(frequent)
-    common[inside] = frequent[at[inside]] == found[inside]
+    common = is_frequent(found, frequent)
     n_rare = n - int(common.sum())
     rare = found[~common][:needed]
     if len(rare) == needed:
@@ -181,26 +180,32 @@ def only_equal(n: int, percent: int) -> bool:
     return 100 * n < percent * (n + 1)
 
 
-def _sign(width: int, percent: int, frequent) -> Callable:
-    schema = _longs("signature", "node", "n", "rare")
+SIGNED = _longs("signature", "node", "rare")
+
 
+def _sign(width: int, percent: int, frequent) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, rows, size = frequent.value, [], 0
+        common, rows, size, seen = frequent.value, [], 0, set()
 
         def flush() -> pa.RecordBatch:
             sizes = [len(r[0]) for r in rows]
             columns = {"signature": np.concatenate([r[0] for r in rows]).view(np.int64)}
-            for i, name in enumerate(["node", "n", "rare"], 1):
+            for i, name in enumerate(["node", "rare"], 1):
                 columns[name] = np.repeat(np.array([r[i] for r in rows], np.int64), sizes)
-            return _batch(columns, schema)
+            return _batch(columns, SIGNED)
 
         for (text,) in _texts(batches, ["text"]):
             found = shingles(text, width)
             if not len(found) or only_equal(len(found), percent):
                 continue
-            signed, rare = signatures(found, common, percent)
             node = np.uint64(xxh3_64_intdigest(found.tobytes())).view(np.int64)
-            rows.append((signed, node, len(found), rare))
+            if node in seen:
+                continue
+            if len(seen) == 500_000:
+                seen.clear()
+            seen.add(node)
+            signed, rare = signatures(found, common, percent)
+            rows.append((signed, node, rare))
             size += len(signed)
             if size >= 100_000:
                 yield flush()
@@ -211,6 +216,27 @@ def _sign(width: int, percent: int, frequent) -> Callable:
     return run
 
 
+def shared_signatures(signed: DataFrame) -> DataFrame:
+    """(signature, node, members, pivot) of signatures that several nodes have.
+
+    Of signatures with the same members, one is enough.  All signatures are shuffled
+    once; only shared ones go on.
+    """
+    group = Window.partitionBy("signature")
+    # Copies in other tasks were signed again.
+    rows = signed.repartition("signature").groupBy("signature", "node").agg(F.min("rare").alias("rare"))
+    rows = rows.select(
+        "signature",
+        "node",
+        F.count("*").over(group).alias("members"),
+        F.bit_xor(F.xxhash64("node")).over(group).alias("who"),
+        F.min(F.struct("rare", "node")).over(group)["node"].alias("pivot"),
+    )
+    rows = stored(rows.where("members > 1"), "shared-signatures")
+    kept = rows.groupBy("members", "who").agg(F.min("signature").alias("signature")).select("signature")
+    return stored(rows.drop("who").join(kept, "signature"), "distinct-groups")
+
+
 def _similar(width: int, percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, left = None, None
@@ -262,25 +288,7 @@ def near_duplicates(docs: DataFrame, *, percent: int = 90, width: int = 3) -> Da
     nodes = stored(nodes, "nodes")
     wide = surveyed.where("node is not null").select("node", "n", "wide").dropDuplicates(["node"])
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(surveyed))
-    signed = stored(
-        texts.select("text").mapInArrow(_sign(width, percent, frequent), _longs("signature", "node", "n", "rare")),
-        "signatures",
-    )
-    # Of signatures with the same members, one is enough.
-    groups = (
-        signed.distinct()
-        .groupBy("signature")
-        .agg(
-            F.count("*").alias("members"),
-            F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"),
-            F.min(F.struct("rare", "node", "n")).alias("pivot"),
-        )
-        .where("members > 1")
-        .groupBy("members", "who")
-        .agg(F.min(F.struct("signature", "pivot")).alias("kept"))
-        .select("kept.signature", "members", "kept.pivot")
-    )
-    shared = stored(signed.join(groups, "signature").distinct(), "shared-signatures")
+    shared = shared_signatures(texts.select("text").mapInArrow(_sign(width, percent, frequent), SIGNED))
 
     def apart(a: str, b: str):
         return sum((F.bit_count(F.col(f"{a}.{m}").bitwiseXOR(F.col(f"{b}.{m}"))) for m in MAPS), F.lit(0))
@@ -308,8 +316,7 @@ def near_duplicates(docs: DataFrame, *, percent: int = 90, width: int = 3) -> Da
         joined = pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
         return stored(joined.mapInArrow(_similar(width, percent), _longs("a", "b")), "verified-links")
 
-    to_pivot = shared.where(F.col("node") != F.col("pivot.node"))
-    to_pivot = to_pivot.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct()
+    to_pivot = shared.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     sized = nodes.select("node", "n", *MAPS)
     close = (
         to_pivot.join(sized.alias("x"), F.col("a") == F.col("x.node"))
@@ -327,7 +334,9 @@ def near_duplicates(docs: DataFrame, *, percent: int = 90, width: int = 3) -> Da
         .where("low < high")
         .select("signature")
     )
-    rest = stored(rest.join(split, "signature").join(nodes.select("node", "n", *MAPS), "node"), "split-groups")
+    before = Window.partitionBy("node").orderBy("signature").rowsBetween(-EARLIER, -1)
+    rest = rest.join(split, "signature").withColumn("earlier", F.collect_list("signature").over(before))
+    rest = stored(rest.join(nodes.select("node", "n", *MAPS), "node"), "split-groups")
     blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
     own, every = F.pmod(F.xxhash64("node"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
     a = rest.select("*", own.alias("i"), every.alias("j")).alias("a")
@@ -338,7 +347,9 @@ def near_duplicates(docs: DataFrame, *, percent: int = 90, width: int = 3) -> Da
         & (F.col("a.i") == F.col("b.i"))
         & (F.col("a.j") == F.col("b.j"))
         & (F.col("a.component") < F.col("b.component"))
-        & may_link("a", "b"),
+        & may_link("a", "b")
+        # A pair that shares an earlier signature is compared there.
+        & ~F.arrays_overlap("a.earlier", "b.earlier"),
     )
     more = verified(crossing.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
     final = components(links.unionByName(more))
