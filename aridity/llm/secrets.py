@@ -2,16 +2,19 @@
 
 Each rule's regular expression implies a Boolean query over trigrams that any match
 must contain.  The index lists, for the trigrams that some query asks for, the texts
-that have them; only texts whose postings satisfy a rule's query are searched with its
-expression.  A rule without mandatory trigrams scans every text.  All of it runs as
-Spark expressions.
+that have them.  These lists are intersected and united as a rule's query asks, and only
+the texts that remain are searched with its expression.  A rule without mandatory trigrams
+scans every text.  All of it runs as Spark expressions, in time that grows little faster
+than the texts and their matches.
 """
 
 from __future__ import annotations
 
 import re._constants as op
 import re._parser as parser
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +23,8 @@ from pyspark.sql import functions as F
 from aridity.llm.tables import stored
 
 MAX_STRINGS = 64
+BLOCK_TEXTS = 10_000
+CHUNK = 256
 
 
 @dataclass(frozen=True)
@@ -127,51 +132,96 @@ def query_trigrams(query: object) -> set[str]:
     return {query} if query else set()
 
 
-def _holds(query: object, found: Column) -> Column:
-    """Whether the trigrams in the array ``found`` satisfy a query."""
-    if isinstance(query, str):
-        return F.array_contains(found, query)
-    parts = [_holds(q, found) for q in sorted(query.parts, key=str)]
-    held = parts[0]
-    for part in parts[1:]:
-        held = held & part if isinstance(query, AllOf) else held | part
-    return held
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Numbers, none below zero, combined from the first to each one in turn.
+
+    They are combined in blocks first, so that a long array of n takes n ** 1.5 steps, not n ** 2.
+    """
+
+    def fold(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), combine)
+
+    def blockwise(v: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(v))).cast("int")
+
+        def up_to(blocks: Column) -> Column:
+            def one(i: Column, wide: Column) -> Column:
+                block = F.floor(i / wide).cast("int")
+                return combine(fold(F.slice(blocks, 1, block)), fold(F.slice(v, block * wide + 1, i - block * wide + 1)))
+
+            return _let(width, lambda wide: F.transform(v, lambda _, i: one(i, wide)))
+
+        return _let(F.transform(F.sequence(F.lit(1), F.size(v), width), lambda at: fold(F.slice(v, at, width))), up_to)
+
+    return _let(values, lambda v: F.when(F.size(v) > 0, blockwise(v)).otherwise(v))
 
 
 def _spans(text: Column, rule: SecretRule, order: int) -> Column:
     """All spans of a rule, from the lengths of its matches and of the text between them."""
-    pattern = F.lit(rule.pattern)
-    matches = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length)
-    values = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
-    gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
-
-    def total(lengths: Column, count: Column) -> Column:
-        return F.aggregate(F.slice(lengths, F.lit(1), count), F.lit(0), lambda a, b: a + b)
-
-    def span(length: Column, i: Column) -> Column:
-        start = total(gaps, i + 1) + total(matches, i)
-        return F.struct(
-            start.alias("start"),
-            F.lit(order).alias("rule"),
-            (start + length).alias("end"),
-            F.lit(rule.kind).alias("kind"),
-            F.element_at(values, i + 1).alias("size"),
+
+    def lengths(group: int) -> Column:
+        return F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(group)), F.length)
+
+    def spans(matches: Column, sizes: Column) -> Column:
+        gaps = F.slice(F.transform(F.split(text, rule.pattern, -1), F.length), 1, F.size(matches))
+        ends = _running(F.zip_with(gaps, matches, lambda gap, match: gap + match), lambda a, b: a + b)
+        found = F.zip_with(
+            F.arrays_zip(matches.alias("length"), sizes.alias("size")),
+            ends,
+            lambda match, end: F.struct(
+                (end - match["length"]).alias("start"),
+                F.lit(order).alias("rule"),
+                end.alias("end"),
+                F.lit(rule.kind).alias("kind"),
+                match["size"].alias("size"),
+            ),
         )
+        return F.filter(found, lambda span: span["size"] >= rule.least)
+
+    return _let(lengths(0), lambda matches: spans(matches, lengths(rule.group) if rule.group else matches))
 
-    return F.filter(F.transform(matches, span), lambda s: s["size"] >= rule.least)
+
+def posting_lists(texts: DataFrame, trigrams: list[str]) -> DataFrame:
+    """(block, postings): for each block of texts (column ``text``), a map from every trigram that
+    occurs in it to the hashes of the texts that contain it, letters in lower case.
+
+    Blocks hold about BLOCK_TEXTS texts each, so no list grows with the corpus.
+    """
+    blocks = texts.count() // BLOCK_TEXTS + 1
+    wanted = F.array(*map(F.lit, trigrams))
+    held = _let(F.lower("text"), lambda low: F.filter(wanted, lambda trigram: F.contains(low, trigram)))
+    found = texts.select(F.xxhash64("text").alias("text_key"), F.explode(held).alias("trigram"))
+    lists = found.groupBy(F.pmod("text_key", F.lit(blocks)).alias("block"), "trigram").agg(
+        F.collect_set("text_key").alias("texts")
+    )
+    entries = F.collect_list(F.struct("trigram", "texts"))
+    return lists.groupBy("block").agg(F.map_from_entries(entries).alias("postings"))
+
+
+def _satisfying(query: object, postings: Column) -> Column:
+    """The texts that satisfy a query: posting lists intersected for AllOf and united for AnyOf."""
+    if isinstance(query, str):
+        return F.coalesce(F.element_at(postings, F.lit(query)), F.array().cast("array<bigint>"))
+    parts = [_satisfying(q, postings) for q in sorted(query.parts, key=str)]
+    return reduce(F.array_intersect if isinstance(query, AllOf) else F.array_union, parts)
 
 
 def candidates(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
-    """(text_key, kinds): the rules whose trigram queries the postings of a text satisfy."""
+    """(text_key, kinds): the rules whose trigram queries a text satisfies."""
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
     queries = {kind: q for kind, q in queries.items() if q is not None}
     trigrams = sorted(set().union(*map(query_trigrams, queries.values())))
-    lower = F.lower("text")
-    present = F.array_compact(F.array(*(F.when(F.contains(lower, F.lit(t)), t) for t in trigrams)))
-    postings = docs.select(F.xxhash64("text").alias("text_key"), F.explode(present).alias("trigram"))
-    found = postings.groupBy("text_key").agg(F.collect_set("trigram").alias("found"))
-    kinds = F.array_compact(F.array(*(F.when(_holds(q, F.col("found")), k) for k, q in queries.items())))
-    return found.select("text_key", kinds.alias("kinds")).where(F.size("kinds") > 0)
+    found = [
+        F.struct(F.lit(kind).alias("kind"), _satisfying(q, F.col("postings")).alias("texts")) for kind, q in queries.items()
+    ]
+    rows = posting_lists(docs.select("text"), trigrams).select(F.explode(F.array(*found)).alias("found"))
+    rows = rows.select("found.kind", F.explode("found.texts").alias("text_key"))
+    return rows.groupBy("text_key").agg(F.collect_set("kind").alias("kinds"))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
@@ -180,43 +230,50 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
 
     Matches of one rule don't overlap, those of different rules may.  NULL and empty
     texts have none.  Rows are independent: repeated ones are each searched.  A column
-    ``secrets`` of the input is replaced.
+    ``secrets`` of the input is replaced; any others are kept, whatever their names.
     """
-    docs = docs.select([c for c in docs.columns if c != "secrets"])
     kept = stored(candidates(docs, rules), "secret-candidates")
-    joined = docs.withColumn("_key", F.xxhash64("text")).join(
-        kept.select(F.col("text_key").alias("_key"), F.col("kinds").alias("_kinds")), "_key", "left"
-    )
-    text, spans = F.coalesce("text", F.lit("")), []
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_key"))
+    joined = rows.join(kept, "text_key", "left")
+    text, spans = F.coalesce("row.text", F.lit("")), []
     for order, rule in enumerate(rules):
         held = F.rlike(text, F.lit(rule.pattern))
         if trigram_query(rule.pattern) is not None:
-            held = F.coalesce(F.array_contains("_kinds", rule.kind), F.lit(False)) & held
+            held = F.coalesce(F.array_contains("kinds", rule.kind), F.lit(False)) & held
         spans.append(F.when(held, _spans(text, rule, order)))
-    found = F.sort_array(F.flatten(F.array_compact(F.array(*spans))))
-    return joined.withColumn("secrets", found).drop("_key", "_kinds")
+    found = joined.select("row", F.sort_array(F.flatten(F.array_compact(F.array(*spans)))).alias("found"))
+    own = [F.col("row").getField(c).alias(c) for c in docs.columns if c != "secrets"]
+    return found.select(*own, F.col("found").alias("secrets"))
 
 
 def masked(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
     """``text`` with each secret span replaced; overlapping spans become one mask."""
 
-    def step(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= state["at"], F.concat(state["out"], between, F.lit(mask)))
-            .otherwise(state["out"])
-            .alias("out"),
-        )
+    def replaced(chunks: Column, spans: Column, reached: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / CHUNK).cast("int")
+            part = F.array_join(F.slice(chunks, first + 1, F.floor(end / CHUNK).cast("int") - first + 1), "")
+            return F.substring(part, start - first * CHUNK + 1, end - start)
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+        def piece(span: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.get(reached, i - 1)).otherwise(0)
+            return F.when(span["start"] >= before, F.concat(between(before, span["start"]), F.lit(mask))).otherwise("")
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, start, step, finish)).otherwise(text)
+        rest = between(F.element_at(reached, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
+
+    # Cut once, so that no piece is looked for from the start of the text.
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    ends = _running(F.transform(secrets, lambda span: span["end"]), lambda a, b: F.greatest(a, b))
+    whole = _let(chunks, lambda c: _let(secrets, lambda s: _let(ends, lambda reached: replaced(c, s, reached))))
+    return F.when(F.size(secrets) > 0, whole).otherwise(text)
 
 
 def mask_secrets(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with every secret in its texts masked and no other change."""
-    found = find_secrets(docs, **options)
-    return found.withColumn("text", masked(F.col("text"), F.col("secrets"))).select(docs.columns)
+    """``docs`` with every secret in its texts masked and no other change.
+
+    A column ``secrets`` of the input stays as it is.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = find_secrets(rows, **options).select("row", masked(F.col("text"), F.col("secrets")).alias("masked"))
+    return found.select(*(F.col("masked") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns)).toDF(*docs.columns)
