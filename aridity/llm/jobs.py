@@ -80,7 +80,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Documents' token ids written as wavelet matrices, and a summary read back from the files."""
     path, content = new_workspace(spark, "token-files"), tokenizer_json()
     wavelet.write_shards(
-        table(spark, folder, "documents"), path, lambda: wavelet.LibraryEncoder(content), end_id=END_ID
+        table(spark, folder, "documents"), path, lambda: wavelet.library_encoder(content), end_id=END_ID
     )
     schema = StructType([StructField(n, LongType()) for n in ("doc_id", "start", "n_tokens", "ids_crc32")])
     shards = spark.read.schema(wavelet.SHARD_SCHEMA).parquet(path)

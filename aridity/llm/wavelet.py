@@ -8,10 +8,13 @@ is at a position, how often a token occurs in a range, and where.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,6 +23,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 from aridity.llm.tables import stored
 
 BLOCK_BITS = 4096
+SLICE = 1000  # texts encoded at once
 
 
 class WaveletMatrix:
@@ -109,14 +113,15 @@ class WaveletMatrix:
 
     def to_array(self) -> np.ndarray:
         """All ids in order, undoing the splits from the last plane up."""
-        values = np.zeros(self.length, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        values = np.zeros(self.length, kind)
         for level, bits in reversed(list(enumerate(self.bits))):
             ones = np.unpackbits(bits, count=self.length, bitorder="little").astype(bool)
             merged = np.empty_like(values)
             merged[~ones] = values[: self.zeros[level]]
-            merged[ones] = values[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            merged[ones] = values[self.zeros[level] :] | kind(1 << (len(self.planes) - 1 - level))
             values = merged
-        return values
+        return values.astype(np.uint32)
 
 
 SHARD_SCHEMA = StructType(
@@ -132,12 +137,12 @@ SHARD_SCHEMA = StructType(
 
 
 def write_shards(
-    encoded: DataFrame, path: str, encode, *, end_id: int, levels: int = 16, shard_ids: int = 4_000_000
+    encoded: DataFrame, path: str, encode, *, end_id: int, levels: int = 16, shard_ids: int = 1_000_000
 ) -> None:
     """Write documents' token ids to ``path``, a Parquet file for each shard.
 
     ``encoded`` has doc_id and text; ``encode`` is called once in each task and
-    returns a function from a list of texts to their ids.  Documents lie in
+    returns a function from an array of texts to their ids.  Documents lie in
     ascending doc_id order (NULL first, equal ids by text), each followed by ``end_id``; NULL
     and empty texts have just that.  A shard ends with the document that brings it
     to ``shard_ids``, so memory is bounded by that and the longest document.
@@ -162,9 +167,9 @@ def write_shards(
 
         for batch in batches:
             doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text")
-            for start in range(0, len(doc_ids), 256):
-                part_ids = doc_ids[start : start + 256]
-                for doc, ids in zip(part_ids, encoder(texts.slice(start, 256).to_pylist())):
+            for start in range(0, len(doc_ids), SLICE):
+                part_ids = doc_ids[start : start + SLICE]
+                for doc, ids in zip(part_ids, encoder(texts.slice(start, SLICE))):
                     docs.append(doc)
                     rows.append(np.r_[ids, np.uint32(end_id)].astype(np.uint32))
                     held += len(rows[-1])
@@ -229,37 +234,64 @@ def map_shards(shards: DataFrame, digest, schema: StructType, *, levels: int = 1
 class LibraryEncoder:
     """Token ids of whole texts by the ``tokenizers`` library, each distinct word once.
 
-    White space separates words for tokenizers that drop it, so a text's ids are those of
-    its words.  Words go to the library joined by a special token, which marks where each
-    one ends; words that contain that token are encoded alone.
+    For tokenizers that drop white space, lower-case letters and end a word where an ASCII letter
+    meets another ASCII character: there, a text's ids are those of its parts.  Parts go to the library
+    joined by a special token, which marks where each one ends.  Texts that contain a
+    special token themselves are encoded whole.  The ids of words are kept while
+    they are in use: a full cache becomes the older one, which words in use leave again.
     """
 
-    def __init__(self, tokenizer_json: str, max_cached: int = 600_000):
+    WORD_END = r"([a-z])([!-@\[-`{-~])"
+
+    def __init__(self, tokenizer_json: str, max_cached: int = 300_000):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(tokenizer_json)
         self.library.no_truncation()
         self.library.no_padding()
-        self.mark, self.mark_id = next((t.content, i) for i, t in self.library.get_added_tokens_decoder().items())
-        self.max_cached, self.cache = max_cached, {}
+        special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
+        self.mark, self.mark_id = next(iter(special.items()))
+        self.special = "|".join(re.escape(t.lower()) for t in special)
+        self.max_cached, self.cache, self.older = max_cached, {}, {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[bytes]) -> None:
-        texts = {w: w.decode() for w in words if w not in self.cache}
-        plain = [w for w, t in texts.items() if self.mark not in t]
-        marked = [w for w, t in texts.items() if self.mark in t]
-        self.cache.update(zip(marked, (i.tobytes() for i in self._ids([texts[w] for w in marked]))))
-        groups = [plain[i : i + 200] for i in range(0, len(plain), 200)]
-        for group, ids in zip(groups, self._ids([self.mark.join(texts[w] for w in g) for g in groups])):
+    def _learn(self, words: list[str]) -> None:
+        groups = [words[i : i + 200] for i in range(0, len(words), 200)]
+        for group, ids in zip(groups, self._ids([self.mark.join(g) for g in groups])):
             data, cuts = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark_id)).tolist()
             self.cache.update(zip(group, (data[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(data)]))))
 
-    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
-        words = [t.encode().split() if t else [] for t in texts]
-        distinct = set().union(*words)
-        if len(self.cache) + len(distinct) > self.max_cached:
-            self.cache = {}
-        self._learn(distinct)
-        return [np.frombuffer(b"".join(map(self.cache.__getitem__, w)), "<u4") for w in words]
+    def __call__(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """The ids of each text; NULL counts as empty."""
+        texts = pc.fill_null(texts, "")
+        lower = pc.ascii_lower(texts)
+        marked = np.flatnonzero(pc.match_substring_regex(lower, self.special).to_numpy(zero_copy_only=False))
+        if len(marked):
+            lower = pc.if_else(pc.match_substring_regex(lower, self.special), "", lower)
+        parts = pc.ascii_split_whitespace(pc.replace_substring_regex(lower, self.WORD_END, r"\1 \2"))
+        coded = parts.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        if len(self.cache) > self.max_cached:
+            self.cache, self.older = {}, self.cache
+        new = [w for w in words if w not in self.cache]
+        self.cache.update((w, self.older[w]) for w in new if w in self.older)
+        self._learn([w for w in new if w not in self.older])
+        found = [self.cache[w] for w in words]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        index = coded.indices.to_numpy()
+        ends = np.r_[0, np.cumsum(sizes[index])]
+        at = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[index] - ends[:-1], sizes[index])
+        ids = np.frombuffer(b"".join(found), "<u4")[at]
+        bounds = ends[parts.offsets.to_numpy() - parts.offsets[0].as_py()]
+        result = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        for i, own in zip(marked, self._ids([texts[int(i)].as_py() for i in marked])):
+            result[i] = own
+        return result
+
+
+@lru_cache(maxsize=1)
+def library_encoder(tokenizer_json: str) -> LibraryEncoder:
+    """The encoder of a Python worker, which keeps its words from one task to the next."""
+    return LibraryEncoder(tokenizer_json)
