@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aridity.operators.cleaning import archive_state
-from aridity.sources.archives import dbf_records, is_layer, layer_and_table, zip_members
+from aridity.sources.archives import is_layer, layer_polygons, layer_records, zip_members
 from aridity.sources.payloads import explode_records, json_kind
 
 DROUGHT_FEED = "drought"
@@ -61,11 +61,11 @@ def latest_file(objects: DataFrame) -> DataFrame:
 def newest_per_state(objects: DataFrame, feed: str, require_ok: bool = False) -> DataFrame:
     """The newest stored object of ``feed`` per state (second key segment), content included.
 
-    Raises ``EmptyLandingArea`` when the feed has no stored object.
+    Candidates have a modification time, or with ``require_ok`` content that was fetched
+    successfully.  Raises ``EmptyLandingArea`` when the feed has none.
     """
-    cands = objects.where((F.col("feed") == feed) & F.col("modified_at").isNotNull())
-    if require_ok:
-        cands = cands.where((F.col("http_status") == 200) & F.col("content").isNotNull())
+    usable = (F.col("http_status") == 200) & F.col("content").isNotNull()
+    cands = objects.where((F.col("feed") == feed) & (usable if require_ok else F.col("modified_at").isNotNull()))
     _require_rows(cands.select("object_key"), f"{feed} object")
     newest = cands.groupBy(archive_state("object_key").alias("state")).agg(
         F.max(F.struct("modified_at", "object_key")).alias("_n")
@@ -134,9 +134,7 @@ _ATTR_SCHEMA = T.StructType(
 def _attrs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for key, content in zip(pdf["object_key"], pdf["content"]):
-            members = zip_members(bytes(content)) if content is not None else None
-            found = layer_and_table(members) if members else None
-            rows = [(key, record_no, attrs) for record_no, attrs in dbf_records(found[1])] if found else []
+            rows = [(key, record_no, attrs) for record_no, attrs in layer_records(content)]
             yield pd.DataFrame(rows, columns=_ATTR_SCHEMA.names)
 
 
@@ -144,11 +142,42 @@ def read_shapefile_attrs(archives: DataFrame) -> DataFrame:
     """Attribute records of the first layer (by name) of each archive, as text maps.
 
     Records flagged deleted are skipped but still count in ``record_no``.
-    Archives without a layer or its '.dbf' table give no rows.
+    Archives without a layer or its '.dbf' table, and damaged ones, give no rows.
     """
     return archives.select("object_key", "content").mapInPandas(_attrs_of, _ATTR_SCHEMA)
 
 
+_POLYGON_SCHEMA = T.StructType(
+    [
+        *_ATTR_SCHEMA.fields,
+        *(T.StructField(c, T.DoubleType()) for c in ("min_lon", "min_lat", "max_lon", "max_lat")),
+        T.StructField("edges", T.BinaryType()),
+    ]
+)
+
+
+def _polygons_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for key, content in zip(pdf["object_key"], pdf["content"]):
+            polygons = layer_polygons(content)
+            rows = []
+            for record_no, attrs in layer_records(content):
+                edges = polygons.get(record_no)
+                if edges is not None:
+                    (west, south), (east, north) = edges[:, :2].min(axis=0), edges[:, :2].max(axis=0)
+                    rows.append((key, record_no, attrs, west, south, east, north, edges.tobytes()))
+            yield pd.DataFrame(rows, columns=_POLYGON_SCHEMA.names)
+
+
+def read_polygons(archives: DataFrame) -> DataFrame:
+    """The records of ``read_shapefile_attrs`` that have a polygon, with its bounds and edges.
+
+    ``edges`` holds four doubles for each edge of any of its rings: longitude and
+    latitude where it starts and where it ends.
+    """
+    return archives.select("object_key", "content").mapInPandas(_polygons_of, _POLYGON_SCHEMA)
+
+
 def _archive_reason(content: pd.Series) -> pd.Series:
     out = []
     for c in content:
