@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 from aridity.llm.tables import stored
 
 BLOCK_BITS = 4096
-SLICE = 1000  # texts encoded at once
+SLICE = 2000  # texts encoded at once
 
 
 class WaveletMatrix:
@@ -137,7 +137,7 @@ SHARD_SCHEMA = StructType(
 
 
 def write_shards(
-    encoded: DataFrame, path: str, encode, *, end_id: int, levels: int = 16, shard_ids: int = 1_000_000
+    encoded: DataFrame, path: str, encode, *, end_id: int, levels: int = 16, shard_ids: int = 2_000_000
 ) -> None:
     """Write documents' token ids to ``path``, a Parquet file for each shard.
 
@@ -152,6 +152,7 @@ def write_shards(
         from pyspark import TaskContext
 
         part, encoder = TaskContext.get().partitionId(), encode()
+        end = np.array([end_id], np.uint32)
         number, docs, rows, held = 0, [], [], 0
 
         def flush() -> pa.RecordBatch:
@@ -160,7 +161,8 @@ def write_shards(
                 raise ValueError(f"ids need more than {levels} bits")
             matrix = WaveletMatrix.build(ids.astype(np.uint16 if levels <= 16 else np.uint32), levels)
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-            values = [part, number, len(ids), docs, [len(r) for r in rows], b"".join(matrix.planes)]
+            sizes = [len(r) + 1 for r in rows[::2]]
+            values = [part, number, len(ids), docs, sizes, b"".join(matrix.planes)]
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], k) for v, k in zip(values, kinds)], names=SHARD_SCHEMA.names
             )
@@ -171,8 +173,8 @@ def write_shards(
                 part_ids = doc_ids[start : start + SLICE]
                 for doc, ids in zip(part_ids, encoder(texts.slice(start, SLICE))):
                     docs.append(doc)
-                    rows.append(np.r_[ids, np.uint32(end_id)].astype(np.uint32))
-                    held += len(rows[-1])
+                    rows += [ids, end]
+                    held += len(ids) + 1
                     if held >= shard_ids:
                         yield flush()
                         number, docs, rows, held = number + 1, [], [], 0
@@ -236,31 +238,35 @@ class LibraryEncoder:
 
     For tokenizers that drop white space, lower-case letters and end a word where an ASCII letter
     meets another ASCII character: there, a text's ids are those of its parts.  Parts go to the library
-    joined by a special token, which marks where each one ends.  Texts that contain a
-    special token themselves are encoded whole.  The ids of words are kept while
+    together, with a control character of one token between them; those that contain it go
+    alone.  Texts that contain a special token are encoded whole.  The ids of words are kept while
     they are in use: a full cache becomes the older one, which words in use leave again.
     """
 
+    END = "\x01"
     WORD_END = r"([a-z])([!-@\[-`{-~])"
 
-    def __init__(self, tokenizer_json: str, max_cached: int = 300_000):
+    def __init__(self, tokenizer_json: str, max_cached: int = 500_000):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(tokenizer_json)
         self.library.no_truncation()
         self.library.no_padding()
-        special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
-        self.mark, self.mark_id = next(iter(special.items()))
+        special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.special = "|".join(re.escape(t.lower()) for t in special)
+        (self.end_id,) = self._ids([self.END])[0]
         self.max_cached, self.cache, self.older = max_cached, {}, {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
+        alone = [w for w in words if self.END in w]
+        self.cache.update(zip(alone, (ids.tobytes() for ids in self._ids(alone))))
+        words = [w for w in words if self.END not in w] if alone else words
         groups = [words[i : i + 200] for i in range(0, len(words), 200)]
-        for group, ids in zip(groups, self._ids([self.mark.join(g) for g in groups])):
-            data, cuts = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark_id)).tolist()
+        for group, ids in zip(groups, self._ids([f" {self.END} ".join(g) for g in groups])):
+            data, cuts = ids.tobytes(), (4 * np.flatnonzero(ids == self.end_id)).tolist()
             self.cache.update(zip(group, (data[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(data)]))))
 
     def __call__(self, texts: pa.StringArray) -> list[np.ndarray]:
@@ -272,7 +278,7 @@ class LibraryEncoder:
             lower = pc.if_else(pc.match_substring_regex(lower, self.special), "", lower)
         parts = pc.ascii_split_whitespace(pc.replace_substring_regex(lower, self.WORD_END, r"\1 \2"))
         coded = parts.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.cache) > self.max_cached:
             self.cache, self.older = {}, self.cache
         new = [w for w in words if w not in self.cache]
