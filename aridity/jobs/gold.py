@@ -15,7 +15,7 @@ from aridity.jobs.common import (
     read_input,
     weather_rows,
 )
-from aridity.operators import marts, weather
+from aridity.operators import marts, precipitation, weather
 from aridity.operators.drought import cleaned_with_landing, first_write_per_key
 from aridity.operators.weather import weather_latest_merge as keyed_weather
 from aridity.schemas import DROUGHT, WEATHER, columns
@@ -83,6 +83,12 @@ def precip_anomaly(spark: SparkSession, folder: str) -> DataFrame:
     return weather.precip_anomaly(weather.weekly_county_weather(weather_rows(spark, folder)))
 
 
+def precipitation_index(spark: SparkSession, folder: str) -> DataFrame:
+    """How unusually dry or wet the last 4 and 12 weeks were, for each county and map week."""
+    weekly = precipitation.weekly_precipitation(read_input(spark, folder, "county_weather_fetch"))
+    return precipitation.precipitation_index(weekly)
+
+
 def rolling_precip_4wk(spark: SparkSession, folder: str) -> DataFrame:
     return weather.rolling_precip_4wk(weather.weekly_county_weather(weather_rows(spark, folder)))
 

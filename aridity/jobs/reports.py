@@ -12,7 +12,7 @@ from aridity.jobs.common import (
     drought_rows,
     read_input,
 )
-from aridity.operators import counties, drought, readings, weather
+from aridity.operators import analogs, counties, drought, readings, weather
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +35,11 @@ def weekly_dsci_top10(spark: SparkSession, folder: str) -> DataFrame:
     return drought.weekly_dsci_top10(_current(spark, folder))
 
 
+def drought_analogs(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier stretches most like each county's latest twelve weeks, and what the scores did next."""
+    return analogs.drought_analogs(read_input(spark, folder, "drought_records"))
+
+
 def drought_score_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return drought.drought_score_revisions(read_input(spark, folder, "drought_records"))
 
@@ -191,3 +196,28 @@ SELECT station_id, count(*) AS rows_est, count(*) / (SELECT count(*) FROM statio
 FROM station_readings GROUP BY station_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM station_readings)
 """
+
+# Every latest stretch against every earlier one of its state, week by week.
+DROUGHT_ANALOGS_SQL = f"""
+WITH codes AS (SELECT * REPLACE (CASE WHEN length(fips) < 5 THEN lpad(fips, 5, '0') ELSE fips END AS fips) FROM {CLEAN_DROUGHT_SQL}),
+tuesdays AS (
+  SELECT fips, map_date, dsci FROM codes WHERE isodow(map_date) = 2
+  QUALIFY row_number() OVER (PARTITION BY fips, map_date ORDER BY landed_at DESC, file_key DESC, dsci DESC) = 1
+), weeks AS (
+  SELECT fips, CAST(unnest(generate_series(min(map_date), max(map_date), INTERVAL 7 DAY)) AS DATE) AS week FROM tuesdays GROUP BY fips
+), f AS (SELECT w.fips, w.week, t.dsci FROM weeks w ASOF JOIN tuesdays t ON w.fips = t.fips AND w.week >= t.map_date),
+latest AS (SELECT fips, max(week) AS ending FROM f GROUP BY fips HAVING count(*) >= 12),
+stretches AS (
+  SELECT l.fips, a.fips AS analog_fips, a.week AS analog_end, a.dsci, sum(abs(x.dsci - y.dsci)) AS apart
+  FROM latest l JOIN f a ON left(a.fips, -3) = left(l.fips, -3) AND a.week < l.ending - 77
+  JOIN f x ON x.fips = l.fips AND x.week > l.ending - 84
+  JOIN f y ON y.fips = a.fips AND a.week - y.week = l.ending - x.week
+  GROUP BY ALL HAVING count(*) = 12
+), offers AS (
+  SELECT * FROM stretches QUALIFY row_number() OVER (PARTITION BY fips, analog_fips ORDER BY apart, analog_end DESC) = 1
+)
+SELECT o.fips, CAST(row_number() OVER (PARTITION BY o.fips ORDER BY apart, analog_fips) AS INTEGER) AS rank,
+  analog_fips, analog_end, apart / 12 AS distance, later.dsci - o.dsci AS change_after
+FROM offers o LEFT JOIN f later ON later.fips = analog_fips AND later.week = analog_end + 28
+QUALIFY rank <= 5
+"""
