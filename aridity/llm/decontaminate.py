@@ -107,12 +107,21 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(arrays, names=["item_id", "item", "seeds"])
 
 
+def filled_slots(seeds: DataFrame, bits: int) -> np.ndarray:
+    """One bit for each value of the first ``bits`` bits of a hash, set if a seed has it; 2 MB at most."""
+    slot = F.shiftrightunsigned("seed", 64 - bits)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(seed, {64 - bits}) & 63 as int))")
+    words = seeds.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("filled")).toArrow()
+    packed = np.zeros(1 << bits - 6, "<i8")
+    packed[words["word"].to_numpy()] = words["filled"].to_numpy()
+    return packed
+
+
 def _runs(slots, bits: int):
     """Keeps the runs of each document that may match, and their windows' hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(1 << bits, bool)
-        known[slots.value] = True
+        known = np.unpackbits(slots.value.view(np.uint8), bitorder="little").view(bool)
         for batch in batches:
             ids, found = [], []
             for start in range(0, batch.num_rows, 256):
@@ -156,8 +165,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, min_coverage: float =
 
     # A filter of fixed size at most: a larger benchmark only lets more windows through to the join.
     bits = min(MAX_FILTER_BITS, max(16, math.ceil(math.log2(64 * max(1, seeds.count())))))
-    slot = F.shiftrightunsigned("seed", 64 - bits).alias("slot")
-    slots = spark.sparkContext.broadcast(seeds.select(slot).distinct().toArrow()["slot"].to_numpy())
+    slots = spark.sparkContext.broadcast(filled_slots(seeds, bits))
     schema = StructType([StructField("doc_id", LongType()), StructField("runs", longs), StructField("seeds", longs)])
     runs = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_runs(slots, bits), schema), "document-runs")
 

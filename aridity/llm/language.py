@@ -23,19 +23,21 @@ BLOCK = 4096
 def language_samples(docs: DataFrame, *, sample_bytes: int = 64_000, excerpt: int = 2_000) -> dict[str, bytes]:
     """Up to ``sample_bytes`` of text for each language of ``docs`` (text, lang).
 
-    Excerpts of at most ``excerpt`` characters come from documents picked by a hash
-    of their text, as many as fill the sample about twice over.
+    Excerpts of at most ``excerpt`` characters come from documents picked by a hash, as many
+    as fill the sample about twice over.  A hash also chooses where in its text an excerpt starts, so that shared
+    headers don't fill a sample, and which excerpts go in first.
     """
-    known = docs.where("lang is not null and text is not null").select("lang", F.substring("text", 1, excerpt).alias("part"))
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt, F.lit(0)) + 1).cast("int") + 1
+    known = docs.where("lang is not null and text is not null").select("lang", F.substring("text", start, excerpt).alias("part"))
+    known = known.withColumn("place", F.pmod(F.xxhash64("part"), F.lit(1_000_000)))
     sizes = known.groupBy("lang").agg(F.sum(F.octet_length("part")).alias("bytes"))
     shares = {r["lang"]: 2 * sample_bytes / max(r["bytes"], 1) for r in sizes.collect()}
     if not shares:
         return {}
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
-    order = F.pmod(F.xxhash64("part"), F.lit(1_000_000))
-    picked = known.where(order < share * 1_000_000 + 1).distinct()
+    picked = known.where(F.col("place") < share * 1_000_000 + 1).distinct()
     samples: dict[str, bytes] = {lang: b"" for lang in shares}
-    for r in sorted(picked.collect(), key=lambda r: (r["lang"], r["part"])):
+    for r in sorted(picked.collect(), key=lambda r: (r["lang"], r["place"], r["part"])):
         samples[r["lang"]] += r["part"].encode("utf-8", "replace") + b"\n"
     return {lang: s[:sample_bytes] for lang, s in samples.items()}
 
