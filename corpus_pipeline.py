@@ -16,28 +16,35 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the certified quality rules accept.
 
     Texts under 50 words or mostly repeated go too, good ones included: the certified
-    limit of false rejections covers only documents that pass the base rules.
+    limit of false rejections covers only documents that pass the base rules.  NULL and empty texts
+    go as too short.  Repeated rows are judged alike.
     """
     return quality_rules.keep_good(docs, jobs.table(spark, folder, "labels"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group linked by a Jaccard similarity of 80 % in five-word shingles."""
+    """Keep one document of each group linked by a Jaccard similarity of 80 % in five-word shingles.
+
+    NULL texts and texts without words are similar to nothing, so they stay.
+    """
     return ngram_join.drop_near_duplicates(docs, percent=80, width=5)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that contain items of the benchmark."""
+    """Drop the documents that contain items of the benchmark, repeated rows included.
+
+    NULL and empty texts, and items under five words, match nothing.
+    """
     return decontaminate.drop_contaminated(docs, jobs.table(spark, folder, "benchmark"))
 
 
 def secret_masks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Mask the secrets in texts; ``n_chars`` follows the new text."""
+    """Mask the secrets in texts; ``n_chars`` follows the new text.  Every row stays, NULL texts as they are."""
     return secrets.mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of each document and the text they decode to."""
+    """The token ids of each document and the text they decode to; none and an empty text for a NULL one."""
     coded = bpe.encode_and_decode(F.col("text"), jobs.tokenizer_json())
     return docs.select("doc_id", "lang", "source", coded.alias("coded")).select(
         "doc_id", "lang", "source", F.size("coded.ids").alias("n_tokens"), F.col("coded.ids").alias("token_ids"), "coded.decoded"
