@@ -37,9 +37,8 @@ def dbf(fields, records, deleted=()):
     return bytes(out)
 
 
-def archive(records, deleted=(), layer="sub/layer.shp", extra=()):
+def archive(records, deleted=(), layer="sub/layer.shp", extra=(), fields=(("NAMELSAD", 40), ("INTPTLAT", 12), ("INTPTLON", 13))):
     buf = io.BytesIO()
-    fields = [("NAMELSAD", 40), ("INTPTLAT", 12), ("INTPTLON", 13)]
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("sub/", b"")
         if layer:

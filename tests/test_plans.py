@@ -8,11 +8,13 @@ from aridity.jobs.common import county_rows, read_input
 from aridity.jobs.landing import land_raw_into
 from aridity.plans import loads
 from aridity.plans.schedule import load_windows
-from aridity.schemas import WEATHER
+from aridity.schemas import MEASURES, WEATHER
 from aridity.session import Workspace
 from aridity.sinks.merge import merge_into, replace_keys
 from aridity.sinks.tables import read_table
 from tests.compare import mismatches
+from tests.test_landing import SCHEMA as OBJECTS
+from tests.test_landing import archive, obj
 
 
 def test_backfill_equals_daily_loads_and_reruns_add_nothing(spark, sf0001):
@@ -56,6 +58,34 @@ def test_bronze_to_gold_is_repeatable(spark, sf001):
     assert len(first) > 0
 
 
+def test_counties_with_unreadable_coordinates_keep_their_last_point(spark):
+    # Invented archives; two coordinates of the newest one are damaged on purpose.
+    fields = [("GEOID", 5), ("NAMELSAD", 20), ("INTPTLAT", 12), ("INTPTLON", 12)]
+    versions = [
+        [["01001", "Alder County", "37.0", "-122.0"], ["01003", "Birch County", "38.0", "-121.0"]],
+        [["01001", "Alder County", "37.5", "-122.5"], ["01003", "Birch County", "N/A", "-121.0"]],
+        [["01001", "Alder County", "+3x.5", "-122.5"], ["01003", "Birch County", "38.5", "N/A"], ["01005", "Cedar County", "N/A", ""],
+         ["01007", "Dogwood County", "39.0", "-120.0"]],
+    ]
+    objects = [
+        obj(f"gis-county/AA/bronze/{i}.zip", "county_gis", archive(records, fields=fields), modified=dt.datetime(2025, 1 + i, 1))
+        for i, records in enumerate(versions)
+    ]
+    landed = spark.createDataFrame(objects, OBJECTS)
+    assert sorted(map(tuple, loads.county_rows_with_last_points(landed).collect())) == [
+        ("Alder County", 37.5, -122.5),
+        ("Birch County", 38.0, -121.0),
+        ("Cedar County", None, None),
+        ("Dogwood County", 39.0, -120.0),
+    ]
+    readings = spark.createDataFrame([], "station_id string, time timestamp_ntz, " + ", ".join(f"{m} double" for m in MEASURES) + ", received_at timestamp_ntz")
+    stations = spark.createDataFrame([], "station_id string, lat double, lon double")
+    ws = Workspace(spark, "unread_points_test")
+    tables = {k: ws.table(k) for k in ("counties", "drought", "weather", "mart")}
+    assert loads.bronze_to_gold(spark, landed, stations, readings, tables).collect() == []
+    assert spark.table(tables["counties"]).count() == 4
+
+
 def test_weather_of_revised_days_and_same_named_counties(spark):
     ws = Workspace(spark, "revised_test")
     table = ws.table("weather")
