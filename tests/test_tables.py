@@ -43,3 +43,16 @@ def test_truncate_keeps_table_for_later_appends(spark, sf0001):
     spark.catalog.refreshTable(table)
     assert later.count() > 0
     assert mismatches(read_table(spark, table, WEATHER).collect(), later.collect()) == []
+
+
+def test_truncating_clears_all_partitions_at_once(spark):
+    rows = spark.createDataFrame([(1, "a", 2024), (2, None, 2025)], "n int, name string, year int")
+    schema = rows.schema
+    table = Workspace(spark, "truncate_test").table("parts")
+    append_partitioned(rows, table, schema, ("name", "year"))
+    truncate_table(spark, table)
+    assert spark.table(table).count() == 0
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 0
+    assert [c.name for c in spark.catalog.listColumns(table) if c.isPartition] == ["name", "year"]
+    append_partitioned(rows.where("n = 1"), table, schema, ("name", "year"))
+    assert [tuple(row) for row in spark.table(table).collect()] == [(1, "a", 2024)]
