@@ -41,6 +41,16 @@ def test_backfill_equals_daily_loads_and_reruns_add_nothing(spark, sf0001):
     assert mismatches(read_table(spark, table, WEATHER).collect(), want) == []
 
 
+def test_backfill_rounds_load_days_of_one_year():
+    dates = [dt.date(2024, 12, 30) + dt.timedelta(days=i) for i in range(20)]
+    rounds = loads.rounds_of(dates, 8)
+    assert [d for chunk in rounds for d in chunk] == dates
+    # Day 9 before the run date counts: 2025 begins with the run of 10 January.
+    assert [(chunk[0], len(chunk)) for chunk in rounds] == [
+        (dt.date(2024, 12, 30), 8), (dt.date(2025, 1, 7), 3), (dt.date(2025, 1, 10), 8), (dt.date(2025, 1, 18), 1)
+    ]
+
+
 def test_bronze_to_gold_is_repeatable(spark, sf001):
     ws = Workspace(spark, "b2g_test")
     tables = {k: ws.table(k) for k in ("counties", "drought", "weather", "mart")}
