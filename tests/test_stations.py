@@ -5,12 +5,18 @@ from __future__ import annotations
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from aridity.operators.stations import (
+    county_station_matches,
+    interpolated_point_weather,
     nearest_k_stations,
     nearest_station,
     radius_fallback_station,
+    readings_of,
     station_coverage,
 )
+from aridity.schemas import MEASURES
 
 R = 6371.0
 
@@ -110,3 +116,32 @@ def test_matching_plan_has_no_pairwise_join(spark):
     _, _, c, s = _frames(spark)
     plan = nearest_station(c, s, 50.0)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _hub(spark):
+    """Three counties around two stations, one of which reports 300 days, each ten times."""
+    counties = spark.createDataFrame([("A", 41.0, 1.0), ("B", 41.1, 1.0), (None, 41.0, 1.1)], "county_name string, lat double, lon double")
+    stations = spark.createDataFrame([(1, 41.0, 1.05), (2, 41.05, 1.0)], "station_id long, lat double, lon double")
+    rows = spark.range(3000).selectExpr("1L station_id", "timestamp_ntz'2024-01-01' + make_dt_interval(id % 300) time",
+        "timestamp_ntz'2025-01-01' + make_dt_interval(id) received_at", *(f"double(id) {m}" for m in MEASURES))
+    return counties, stations, rows
+
+
+def test_readings_of_a_hub_station_are_not_gathered(spark):
+    counties, stations, rows = _hub(spark)
+    matches = county_station_matches(counties, stations)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = readings_of(matches, rows.repartition(6)).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(kept) == 6 and sum(r["count"] for r in kept) == 3000
+
+
+def test_a_region_month_is_averaged_in_one_task(spark):
+    found = interpolated_point_weather(*_hub(spark), None, None).withColumn("task", F.spark_partition_id())
+    months = found.groupBy(F.trunc("date", "month").alias("month")).agg(F.count(F.lit(1)).alias("n"), F.collect_set("task").alias("tasks")).collect()
+    assert sum(r.n for r in months) == 900 and all(len(r.tasks) == 1 for r in months)
+    assert len({r.tasks[0] for r in months}) > 1
+    assert found.where("abs(tavg - 2700 - datediff(date, date'2024-01-01')) > 1e-6 or stations_used <> 1").isEmpty()
