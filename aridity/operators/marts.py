@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aridity.operators.picking import dealt_by_key
 from aridity.schemas import MART, columns
 
 # The mart over two relations: {drought} holds drought_silver rows and
@@ -78,8 +79,13 @@ def join_drought_weather(
     Every pair is kept: a repeated drought row repeats its pairs.  The name
     columns are parameters so that a caller can join on a code instead.  The
     year of the weather day is ``weather_year``.
+
+    Both sides are dealt by name and week.  The pairs of a name and week grow with the product
+    of its rows, so that every task gets a like share of them, and a roll-up of the pairs
+    holds only its own weeks in memory.
     """
     w = weather.withColumnsRenamed({"map_date": "_w_map_date", "year": "weather_year"})
+    w = dealt_by_key(w, weather_name, "_w_map_date").hint("merge")
     cond = (F.col(drought_name) == F.col(weather_name)) & (F.col("map_date") == F.col("_w_map_date"))
     return drought.join(w, cond, "inner").drop("_w_map_date")
 

@@ -122,3 +122,19 @@ def test_county_silver_bad_coordinate_keeps_previous_table(spark):
     with pytest.raises(Exception):
         replace_table(county_silver(bad), table, COUNTY)
     assert [tuple(r) for r in read_table(spark, table, COUNTY).collect()] == [("Alder County", 37.5, -122.0)]
+
+
+def _year_of_pairs(spark):
+    """The pairs of 52 weeks with four weather rows a day, and the task that each is made in."""
+    days = "explode(sequence(date'2024-01-02', date'2024-12-30')) date"
+    w = spark.range(4).selectExpr("'Alder ' || id div 4 county_name", days, "1.0D precipitation", "2.0D temperature_average", "3.0D wind_speed", "4.0D pressure")
+    w = w.repartition(3).selectExpr("*", "date_sub(date, weekday(date_sub(date, 1))) map_date", "2024 year")
+    d = w.select(F.col("county_name").alias("county"), "map_date", F.lit(7).alias("dsci")).distinct()
+    return join_drought_weather(d, w).withColumn("task", F.spark_partition_id())
+
+
+def test_pairs_of_a_week_share_a_task(spark):
+    pairs = _year_of_pairs(spark)
+    tasks = pairs.groupBy("county", "map_date").agg(F.collect_set("task").alias("tasks")).collect()
+    assert len(tasks) == 52 and all(len(r.tasks) == 1 for r in tasks)
+    assert {r.weekly_percipitation for r in weekly_rollup(pairs).collect()} == {28.0}
