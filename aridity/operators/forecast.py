@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aridity.functions import week_anchor
@@ -37,10 +37,12 @@ def forecast_cases(raw: DataFrame, fetch: DataFrame) -> DataFrame:
     """
     scores = current_scores(raw).select("fips", "county", "map_date", "dsci")
 
-    def ahead(days: int, name: str) -> DataFrame:
-        return scores.select("fips", F.date_add("map_date", days).alias("map_date"), F.col("dsci").alias(name))
+    by_day = Window.partitionBy("fips").orderBy(F.unix_date("map_date"))
 
-    cases = scores.join(ahead(7, "last_dsci"), ["fips", "map_date"]).join(ahead(14, "before"), ["fips", "map_date"], "left")
+    def earlier(days: int) -> Column:
+        return F.max("dsci").over(by_day.rangeBetween(-days, -days))
+
+    cases = scores.withColumns({"last_dsci": earlier(7), "before": earlier(14)}).where("last_dsci is not null")
     cases = cases.withColumn("week", week_anchor(F.date_sub("map_date", 7)))
     cases = cases.join(recent_weather(fetch), ["county", "week"], "left")
     return cases.select(

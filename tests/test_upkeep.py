@@ -12,6 +12,9 @@ from aridity.jobs.common import read_input, weather_rows
 from aridity.jobs.landing import land_raw
 from aridity.operators import forecast
 from aridity.operators.checks import silver_checks
+from aridity.operators.drought import newest_scores
+from aridity.operators.weather import newest_fetch_per_day
+from aridity.schemas import MEASURES
 from aridity.session import Workspace
 from aridity.sinks import compact
 from tests.compare import duck, mismatches
@@ -37,6 +40,16 @@ def test_a_score_never_changes_its_own_forecast(spark, sf001, tmp_path):
     assert one.keys() == two.keys() and all(abs(one[k] - two[k]) < 1e-6 for k in one)
 
 
+def test_newest_rows_are_picked_in_shares(spark):
+    fetch = spark.range(600).selectExpr("'Alder ' || id div 600 county_name", "timestamp_ntz'2024-01-01' + make_dt_interval(id % 300) time",
+        "timestamp_ntz'2025-01-01' + make_dt_interval(id) fetched_at", *(f"double(id) {m}" for m in MEASURES)).coalesce(1)
+    scores = spark.range(600).selectExpr("'f' || id file_key", "timestamp_ntz'2025-01-01' + make_dt_interval(id) landed_at", "'Alder County' county",
+        "'CA' state", "string(id % 300) fips", "int(id) dsci", "date_add(date'2024-01-02', int(id % 300)) map_date", "2024 year").coalesce(1)
+    for newest, value in ((newest_fetch_per_day(fetch), "tavg"), (newest_scores(scores, None), "dsci")):
+        rows = newest.select(value, F.spark_partition_id().alias("task")).collect()
+        assert sorted(r[0] for r in rows) == list(range(300, 600)) and len({r.task for r in rows}) > 4
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_silver_checks(spark, tables, request):
     folder = request.getfixturevalue(tables)
