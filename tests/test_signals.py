@@ -17,7 +17,7 @@ from aridity.jobs.common import read_input
 from aridity.operators.analogs import drought_analogs
 from aridity.operators.precipitation import precipitation_index
 from aridity.operators.suspects import suspect_readings
-from aridity.schemas import MEASURES, WEATHER
+from aridity.schemas import MEASURES, WEATHER, columns
 from aridity.session import Workspace
 from aridity.sinks.tables import read_table
 from tests.compare import mismatches
@@ -170,3 +170,15 @@ def test_repair_keeps_counties_that_share_a_name(spark):
     got = sorted((str(r.county_name), r.year, r.temperature_average) for r in spark.table(table).collect())
     assert got == [("Lake", 2024, 50.0), ("Lake", 2024, 86.0), ("Lake", 2025, 32.0), ("None", 2024, 86.0), ("None", 2024, 86.0)]
     assert later and later <= set(spark.table(table).inputFiles())
+
+
+def test_stored_days_are_found_by_name_or_its_absence(spark):
+    from aridity.plans import repair
+
+    def row(name, day):
+        return dict.fromkeys(columns(WEATHER)) | {"county_name": name, "date": dt.date(2024, 1, day)}
+
+    stored = spark.createDataFrame([row("A", 1), row("A", 1), row("A", 2), row(None, 2), row(None, 3)], WEATHER)
+    days = spark.createDataFrame([("A", dt.date(2024, 1, 1)), (None, dt.date(2024, 1, 2)), ("B", dt.date(2024, 1, 1))], "name string, day date")
+    found = {(r.county_name, r.date.day): len(r.rows) for r in repair._stored_days(stored, days).collect()}
+    assert found == {("A", 1): 2, (None, 2): 1, ("B", 1): 0}
