@@ -138,3 +138,7 @@ def test_pairs_of_a_week_share_a_task(spark):
     tasks = pairs.groupBy("county", "map_date").agg(F.collect_set("task").alias("tasks")).collect()
     assert len(tasks) == 52 and all(len(r.tasks) == 1 for r in tasks)
     assert {r.weekly_percipitation for r in weekly_rollup(pairs).collect()} == {28.0}
+
+
+def test_pairs_are_spread_over_more_tasks_than_the_weather_files(spark):
+    assert _year_of_pairs(spark).select("task").distinct().count() > 4
