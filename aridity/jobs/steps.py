@@ -101,7 +101,8 @@ def join_drought_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    pairs = marts.join_drought_weather(drought_rows(spark, folder), weather_rows(spark, folder))
+    """The sum and means of every drought score's map week, from weather reduced to weeks before the join."""
+    pairs = marts.join_drought_weather(drought_rows(spark, folder), marts.weather_weeks(weather_rows(spark, folder)))
     return marts.weekly_rollup(pairs)
 
 

@@ -90,6 +90,21 @@ def join_drought_weather(
     return drought.join(w, cond, "inner").drop("_w_map_date")
 
 
+def weather_weeks(weather: DataFrame) -> DataFrame:
+    """Weather days reduced to one row per county name and map week: the precipitation sum and three means.
+
+    They keep the names of the daily measures, so that ``join_drought_weather`` and
+    ``weekly_rollup`` take them in place of the days and return the same sums and means.
+    A drought row then pairs once with its week, not with every day of every county of its name.
+    """
+    return dealt_by_key(weather, "county_name", "map_date").groupBy("county_name", "map_date").agg(
+        F.sum("precipitation").alias("precipitation"),
+        F.avg("temperature_average").alias("temperature_average"),
+        F.avg("wind_speed").alias("wind_speed"),
+        F.avg("pressure").alias("pressure"),
+    )
+
+
 def weekly_rollup(pairs: DataFrame) -> DataFrame:
     """One sum and three means per (county, map_date, dsci) over drought-weather pairs."""
     return pairs.groupBy("county", "map_date", "dsci").agg(

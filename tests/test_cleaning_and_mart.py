@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from aridity.jobs import steps
+from aridity.operators import marts
 from aridity.operators.cleaning import county_silver, drought_quarantine, drought_silver, weather_silver
 from aridity.operators.marts import drought_weather_mart, join_drought_weather, weekly_rollup
 from aridity.schemas import COUNTY
@@ -142,3 +144,16 @@ def test_pairs_of_a_week_share_a_task(spark):
 
 def test_pairs_are_spread_over_more_tasks_than_the_weather_files(spark):
     assert _year_of_pairs(spark).select("task").distinct().count() > 4
+
+
+def test_weekly_rollup_pairs_a_score_once_with_its_week(spark, tmp_path, monkeypatch):
+    raw_drought(spark).write.parquet(f"{tmp_path}/drought_records.parquet")
+    raw_weather(spark).write.parquet(f"{tmp_path}/county_weather_fetch.parquet")
+    rows = {tuple(r) for r in steps.weekly_rollup(spark, str(tmp_path)).collect()}
+    assert rows == {
+        ("Alder County", D(2024, 12, 31), 120, 0.75, 52.0, 5.0, 1015.0),
+        ("Birch County", D(2024, 12, 31), 0, 0.0, 30.0, 10.0, 990.0),
+        ("Alder County", D(2025, 1, 7), 135, None, 60.0, 3.0, 1005.0),
+    }
+    monkeypatch.setattr(marts, "weekly_rollup", lambda pairs: pairs)
+    assert steps.weekly_rollup(spark, str(tmp_path)).count() == 3
